@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import wells
+from strata.plans import production, wells
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -23,6 +23,18 @@ JOBS = {
     "well_attribute_changes": wells.well_attribute_changes,
     "empty_placeholder": wells.empty_placeholder,
     "missing_wells": wells.missing_wells,
+    "version_visible_facts": production.version_visible_facts,
+    "wells_with_production": production.wells_with_production,
+    "production_for_requested_wells": production.production_for_requested_wells,
+    "production_volume_series": production.production_volume_series,
+    "duplicate_production_dates": production.duplicate_production_dates,
+    "late_production_records": production.late_production_records,
+    "monthly_volumes_as_of": production.monthly_volumes_as_of,
+    "production_changes_between": production.production_changes_between,
+    "production_restatements": production.production_restatements,
+    "history_integrity_audit": production.history_integrity_audit,
+    "apply_production_changes": production.apply_production_changes,
+    "load_production_tables": production.load_production_tables,
 }
 
 

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from strata.sources.tables import SCHEMAS
@@ -27,7 +28,7 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, kind=None):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if kind == "date" and isinstance(v, (pd.Timestamp, dt.datetime)):
         return v.date().isoformat()
@@ -45,7 +46,7 @@ def _norm(v, kind=None):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
