@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import production, wells
+from strata.plans import production, reports, wells
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -35,6 +35,18 @@ JOBS = {
     "history_integrity_audit": production.history_integrity_audit,
     "apply_production_changes": production.apply_production_changes,
     "load_production_tables": production.load_production_tables,
+    "status_counts": reports.status_counts,
+    "run_summary": reports.run_summary,
+    "duration_stats": reports.duration_stats,
+    "result_rollup": reports.result_rollup,
+    "failure_categories": reports.failure_categories,
+    "run_history": reports.run_history,
+    "flaky_checks": reports.flaky_checks,
+    "failure_streaks": reports.failure_streaks,
+    "daily_check_trend": reports.daily_check_trend,
+    "check_duration_percentiles": reports.check_duration_percentiles,
+    "distinct_failing_checks_approx": reports.distinct_failing_checks_approx,
+    "store_check_results": reports.store_check_results,
 }
 
 
