@@ -91,3 +91,13 @@ def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str], cond
     for c in extra:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))
     return inner.select(*small.columns, *extra).unionByName(unmatched.select(*small.columns, *extra))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so checking is cheap; a
+    larger table is returned unmarked and joins the ordinary (shuffled) way.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

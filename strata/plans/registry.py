@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import production, reports, wells
+from strata.plans import api, production, reports, wells
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -47,6 +47,26 @@ JOBS = {
     "check_duration_percentiles": reports.check_duration_percentiles,
     "distinct_failing_checks_approx": reports.distinct_failing_checks_approx,
     "store_check_results": reports.store_check_results,
+    "latest_response_per_request": api.latest_response_per_request,
+    "parse_response_bodies": api.parse_response_bodies,
+    "check_status_code": api.check_status_code,
+    "check_field": api.check_field,
+    "check_message": api.check_message,
+    "check_json_schema": api.check_json_schema,
+    "check_required_keys": api.check_required_keys,
+    "json_diff": api.json_diff,
+    "assign_priority": api.assign_priority,
+    "response_differences": api.response_differences,
+    "difference_hotspots": api.difference_hotspots,
+    "quality_gate": api.quality_gate,
+    "custom_priority": api.custom_priority,
+    "custom_reporter": api.custom_reporter,
+    "json_attribute": api.json_attribute,
+    "json_pluck": api.json_pluck,
+    "request_urls": api.request_urls,
+    "retry_outcomes": api.retry_outcomes,
+    "response_latency_percentiles": api.response_latency_percentiles,
+    "api_response_validation": api.api_response_validation,
 }
 
 
