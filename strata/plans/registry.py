@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import api, production, reports, wells
+from strata.plans import api, pages, production, reports, wells
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -67,6 +67,19 @@ JOBS = {
     "retry_outcomes": api.retry_outcomes,
     "response_latency_percentiles": api.response_latency_percentiles,
     "api_response_validation": api.api_response_validation,
+    "extract_page_fields": pages.extract_page_fields,
+    "extract_page_options": pages.extract_page_options,
+    "parse_version_labels": pages.parse_version_labels,
+    "parse_period_end": pages.parse_period_end,
+    "parse_page_dates": pages.parse_page_dates,
+    "check_page_link": pages.check_page_link,
+    "normalize_page_urls": pages.normalize_page_urls,
+    "select_version": pages.select_version,
+    "header_field_reconciliation": pages.header_field_reconciliation,
+    "milestone_date_check": pages.milestone_date_check,
+    "field_mismatch_rates": pages.field_mismatch_rates,
+    "version_list_reconciliation": pages.version_list_reconciliation,
+    "well_verification_summary": pages.well_verification_summary,
 }
 
 
