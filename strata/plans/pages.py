@@ -152,10 +152,18 @@ def _checks(pages: DataFrame, fields, expected_of) -> DataFrame:
 
 def header_field_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Six header fields of each page's selected version against the tables."""
-    pages = _pages(spark, root).withColumn("_n", H.version_number("shown"))
-    header = W.well_header(spark, root).select("uwi", *[F.col(f).alias("h_" + f) for f, _ in HEADER_FIELDS
-                                                        if f not in DATE_FIELDS])
-    tl = W.version_timeline(spark, root).select(
+    tb = Tables(spark, root)
+    return reconcile_header_fields(tb.page_snapshots, W.header_of(tb.wells, tb.well_production_records),
+                                   W.timeline_of(tb.wells, tb.wells_history, tb.well_production_records,
+                                                 tb.well_production_records_history))
+
+
+def reconcile_header_fields(snapshots: DataFrame, header: DataFrame, timeline: DataFrame) -> DataFrame:
+    """:func:`header_field_reconciliation` for given snapshots, header and timeline."""
+    pages = read_pages(snapshots).withColumn("_n", H.version_number("shown"))
+    header = header.select("uwi", *[F.col(f).alias("h_" + f) for f, _ in HEADER_FIELDS
+                                    if f not in DATE_FIELDS])
+    tl = timeline.select(
         "uwi", F.col("version_no").alias("_n"), F.col("first_production_date").alias("t_first_production_date"),
         F.col("last_production_date").alias("t_last_production_date"), F.lit(True).alias("_in_tl"))
     x = (pages.join(header.withColumn("_known", F.lit(True)), "uwi", "left")

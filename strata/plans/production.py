@@ -304,3 +304,64 @@ def load_production_tables(spark: SparkSession, root: str, out_dir: str | None =
                                        for o in ["duplicate", "quarantined", "kept"]]))))
     out = counts[0].unionByName(counts[1])
     return out.where(F.col("rows") > 0)
+
+
+def revision_chain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Follow each record's revision chain back from its latest revision.
+
+    The chain starts at the current row, or without one at the history row
+    with the greatest non-NULL ``sys_to`` (ties: greatest ``sys_from``). A
+    history row joins when its ``sys_to`` equals the ``sys_from`` of a row
+    already in the chain. Returns per record the chain length, the revisions
+    outside it (orphans) and the chain's earliest ``sys_from``.
+
+    The chain is found by a frontier walk: each round joins the newly reached
+    start times to the history rows ending there, until a round reaches
+    nothing new. Rounds are as many as the longest chain, and each works only
+    on the records still growing; the reached set is checkpointed every
+    round so the plan never grows.
+    """
+    from strata.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    tb = Tables(spark, root)
+    hist = tb.well_production_records_history.distinct()
+    cur = tb.well_production_records
+    row_cols = hist.columns
+    cur_start = cur.select("record_id", F.col("sys_from").alias("ts"), F.lit(True).alias("from_current"))
+    hist_start = (hist.where(F.col("sys_to").isNotNull())
+                  .groupBy("record_id").agg(F.max(F.struct("sys_to", "sys_from", *[
+                      c for c in row_cols if c not in ("record_id", "sys_to", "sys_from")])).alias("_s"))
+                  .join(cur_start.select("record_id"), "record_id", "left_anti"))
+    start = cur_start.unionByName(hist_start.select("record_id", F.col("_s.sys_from").alias("ts"),
+                                                    F.lit(False).alias("from_current")))
+    edges = (hist.where(F.col("sys_to").isNotNull())
+             .select("record_id", F.col("sys_to").alias("ts"), F.col("sys_from").alias("next_ts"))
+             .distinct().checkpoint())
+    reached = start.select("record_id", "ts").distinct().checkpoint()
+    frontier = reached
+    while True:
+        step = (edges.join(frontier, ["record_id", "ts"])
+                .select("record_id", F.col("next_ts").alias("ts")).distinct()
+                .join(reached, ["record_id", "ts"], "left_anti")
+                .checkpoint())
+        if step.isEmpty():
+            break
+        reached = reached.unionByName(step).checkpoint()
+        frontier = step
+
+    start_row = hist_start.select("record_id", "_s")
+    members = (hist.join(reached.withColumnRenamed("ts", "sys_to").withColumn("_hit", F.lit(True)),
+                         ["record_id", "sys_to"], "left")
+               .join(start_row, "record_id", "left")
+               .withColumn("_is_start", F.coalesce(
+                   F.struct("sys_to", "sys_from", *[c for c in row_cols
+                                                     if c not in ("record_id", "sys_to", "sys_from")])
+                   == F.col("_s"), F.lit(False)))
+               .select("record_id", "sys_from",
+                       (F.coalesce(F.col("_hit"), F.lit(False)) | F.col("_is_start")).alias("in_chain")))
+    cur_rows = cur.select("record_id", "sys_from", F.lit(True).alias("in_chain"))
+    revs = members.unionByName(cur_rows)
+    return revs.groupBy("record_id").agg(
+        F.count(F.when(F.col("in_chain"), 1)).alias("chain_length"),
+        F.count(F.when(~F.col("in_chain"), 1)).alias("orphans"),
+        F.min(F.when(F.col("in_chain"), F.col("sys_from"))).alias("start_recorded"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import api, pages, production, reports, wells
+from strata.plans import api, incremental, pages, production, reports, wells
+from strata.sources import catalog
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -35,6 +36,7 @@ JOBS = {
     "history_integrity_audit": production.history_integrity_audit,
     "apply_production_changes": production.apply_production_changes,
     "load_production_tables": production.load_production_tables,
+    "revision_chain_check": production.revision_chain_check,
     "status_counts": reports.status_counts,
     "run_summary": reports.run_summary,
     "duration_stats": reports.duration_stats,
@@ -80,6 +82,11 @@ JOBS = {
     "field_mismatch_rates": pages.field_mismatch_rates,
     "version_list_reconciliation": pages.version_list_reconciliation,
     "well_verification_summary": pages.well_verification_summary,
+    "stream_status_counts": incremental.stream_status_counts,
+    "stream_response_checks": incremental.stream_response_checks,
+    "stream_page_reconciliation": incremental.stream_page_reconciliation,
+    "incremental_timeline_refresh": incremental.incremental_timeline_refresh,
+    "run_named_query": catalog.run_named_query,
 }
 
 

@@ -88,7 +88,12 @@ def _format_header(df: DataFrame) -> DataFrame:
 def well_header(spark: SparkSession, root: str) -> DataFrame:
     """Display header of every live well, with its production span."""
     t = Tables(spark, root)
-    return _format_header(_activity_span(t.wells, t.well_production_records))
+    return header_of(t.wells, t.well_production_records)
+
+
+def header_of(wells: DataFrame, production: DataFrame) -> DataFrame:
+    """:func:`well_header` over given frames of the two tables."""
+    return _format_header(_activity_span(wells, production))
 
 
 def well_header_as_of(spark: SparkSession, root: str, t: str = "2024-06-30 00:00:00") -> DataFrame:
@@ -114,14 +119,18 @@ def version_timeline(spark: SparkSession, root: str) -> DataFrame:
     version's span uses the production snapshot at the version's start.
     """
     tb = Tables(spark, root)
-    wells = tb.wells
-    numbered = V.numbered_versions(wells, tb.wells_history)
+    return timeline_of(tb.wells, tb.wells_history, tb.well_production_records,
+                       tb.well_production_records_history)
+
+
+def timeline_of(wells: DataFrame, wells_history: DataFrame, production: DataFrame,
+                production_history: DataFrame) -> DataFrame:
+    """:func:`version_timeline` over given frames of the four tables."""
+    numbered = V.numbered_versions(wells, wells_history)
     past = numbered.where(~F.col("is_current"))
-    past_spans = spans_at(past.select("id", F.col("sys_from").alias("t")),
-                          tb.well_production_records, tb.well_production_records_history)
-    current_spans = (tb.well_production_records.groupBy(F.col("well_id").alias("id"))
+    past_spans = spans_at(past.select("id", F.col("sys_from").alias("t")), production, production_history)
+    current_spans = (production.groupBy(F.col("well_id").alias("id"))
                      .agg(F.min("date").alias("cur_first"), F.max("date").alias("cur_last")))
-    n = F.max("version_no").over(Window.partitionBy("uwi"))
     out = (numbered
            .join(past_spans, (numbered["id"] == past_spans["id"]) & (numbered["sys_from"] == past_spans["t"])
                  & ~numbered["is_current"], "left")
