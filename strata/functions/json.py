@@ -87,14 +87,31 @@ def body_outcome(text) -> Column:
             .otherwise(F.lit("valid")))
 
 
+# Leading word of schema_of_variant for each JSON kind; anything else is a number.
+_KIND_OF_TYPE = {"OBJECT": OBJECT, "ARRAY": ARRAY, "STRING": STRING, "BOOLEAN": BOOLEAN, "VOID": NULL}
+
+
 def kind(v) -> Column:
-    """JSON kind of a Variant: object, array, string, number, boolean or null."""
+    """JSON kind of a Variant: object, array, string, number, boolean or null.
+
+    ``schema_of_variant`` is evaluated once and its leading word looked up,
+    so the kind costs one pass over the value.
+    """
     v = _c(v)
+    kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
     head = F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(head == "OBJECT", F.lit(OBJECT)).when(head == "ARRAY", F.lit(ARRAY))
-            .when(head == "STRING", F.lit(STRING)).when(head == "BOOLEAN", F.lit(BOOLEAN))
-            .when(head == "VOID", F.lit(NULL)).otherwise(F.lit(NUMBER)))
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(kinds, head), F.lit(NUMBER)))
+
+
+def let(values: dict, body) -> Column:
+    """Evaluate each of ``values`` once and pass them to ``body`` as fields of one struct.
+
+    Spark does not share common sub-expressions inside lambda functions, so
+    an expression used several times is bound here through a one-element
+    ``transform``.
+    """
+    bound = F.array(F.struct(*[c.alias(n) for n, c in values.items()]))
+    return F.transform(bound, body)[0]
 
 
 def as_map(v) -> Column:
@@ -109,10 +126,14 @@ def as_string(v) -> Column:
     return F.try_variant_get(_c(v), "$", "string")
 
 
-def render(v) -> Column:
-    """Strings bare, other values as compact JSON, SQL NULL for a missing value."""
+def render(v, k: Column | None = None) -> Column:
+    """Strings bare, other values as compact JSON, SQL NULL for a missing value.
+
+    ``k`` is the value's kind when already known.
+    """
     v = _c(v)
-    return F.when(kind(v) == STRING, as_string(v)).otherwise(F.to_json(v))
+    k = kind(v) if k is None else k
+    return F.when(k == STRING, as_string(v)).otherwise(F.to_json(v))
 
 
 def number_equal(a, b) -> Column:

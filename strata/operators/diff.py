@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import json as J
 
@@ -36,71 +37,96 @@ MISSING_DOCUMENT = "missing_document"
 MALFORMED = "malformed"
 TOO_DEEP = "too_deep"
 
-_ITEM_FIELDS = ("path", "e", "a", "kind", "leaf")
-
-
-def _item(path: Column, e: Column, a: Column, kind: Column, leaf: Column) -> Column:
-    return F.struct(path.alias("path"), e.alias("e"), a.alias("a"), kind.alias("kind"),
-                    leaf.alias("leaf"))
-
-
-def _child_path(parent: Column, key: Column) -> Column:
-    return F.when(parent == F.lit(""), key).otherwise(F.concat(parent, F.lit("."), key))
-
-
-def _expand(it: Column) -> Column:
-    """The items one level below ``it``; a finished item passes through."""
-    e, a = it["e"], it["a"]
-    ke, ka = J.kind(e), J.kind(a)
-    emap, amap = J.as_map(e), J.as_map(a)
-    earr, aarr = J.as_array(e), J.as_array(a)
-    null_v = F.lit(None).cast("variant")
-    no_kind = F.lit(None).cast("string")
-
-    by_key = F.transform(F.map_entries(emap), lambda x: _item(
-        _child_path(it["path"], x["key"]), x["value"], F.try_element_at(amap, x["key"]),
-        F.when(~F.map_contains_key(amap, x["key"]), F.lit(MISSING_KEY)).otherwise(no_kind),
-        x["key"]))
-    by_pos = F.transform(earr, lambda x, i: _item(
-        F.concat(it["path"], F.lit("["), i.cast("string"), F.lit("]")), x,
-        F.when(i < F.size(aarr), F.try_element_at(aarr, i + 1)).otherwise(null_v),
-        F.when(i >= F.size(aarr), F.lit(MISSING_INDEX)).otherwise(no_kind),
-        i.cast("string")))
-    mismatch = F.array(_item(it["path"], e, a, F.lit(VALUE_MISMATCH), it["leaf"]))
-    empty = F.filter(mismatch, lambda _: F.lit(False))
-    return (F.when(it["kind"].isNotNull(), F.array(it))
-            .when((ke == J.OBJECT) & (ka == J.OBJECT), by_key)
-            .when((ke == J.ARRAY) & (ka == J.ARRAY), by_pos)
-            .when(J.scalar_equal(e, a, ke, ka), empty)
-            .otherwise(mismatch))
-
-
 def max_depth(df: DataFrame, text_col: str) -> int:
     """Deepest nesting of the JSON texts in ``text_col`` (one small aggregate)."""
     value = df.select(F.max(J.nesting_depth(text_col))).first()[0]
     return int(value or 0)
 
 
+_DROP = "_equal"
+_CHILD = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.VariantType())])
+
+
+class _Walk:
+    """The three projections of one level of the walk, built once and reused
+    for every level (the levels are identical, only their input differs)."""
+
+    def __init__(self):
+        pending = F.col("kind").isNull()
+        both_obj = pending & (F.col("ke") == J.OBJECT) & (F.col("ka") == J.OBJECT)
+        both_arr = pending & (F.col("ke") == J.ARRAY) & (F.col("ka") == J.ARRAY)
+        self.staged = [
+            "path", "e", "a", "kind", "leaf", "ke", "ka",
+            F.when(both_obj, J.as_map("e")).alias("_emap"), F.when(both_obj, J.as_map("a")).alias("_amap"),
+            F.when(both_arr, J.as_array("e")).alias("_earr"), F.when(both_arr, J.as_array("a")).alias("_aarr"),
+            F.when(pending & ~both_obj & ~both_arr,
+                   J.scalar_equal(F.col("e"), F.col("a"), F.col("ke"), F.col("ka"))).alias("_same")]
+        positions = F.sequence(F.lit(0), F.size("_earr") - 1).cast("array<string>")
+        children = (F.when(F.col("_emap").isNotNull(), F.map_entries("_emap").cast(T.ArrayType(_CHILD)))
+                    .when(F.col("_earr").isNotNull() & (F.size("_earr") > 0),
+                          F.arrays_zip(positions, F.col("_earr")).cast(T.ArrayType(_CHILD))))
+        self.explode = F.explode_outer(children).alias("_c")
+        is_obj = F.col("_emap").isNotNull()
+        is_arr = F.col("_earr").isNotNull()
+        container = is_obj | is_arr
+        k = F.col("_c.k")
+        into = container & F.col("_c").isNotNull()
+        child_path = (F.when(is_obj, F.when(F.col("path") == "", k)
+                             .otherwise(F.concat(F.col("path"), F.lit("."), k)))
+                      .otherwise(F.concat(F.col("path"), F.lit("["), k, F.lit("]"))))
+        child_a = (F.when(is_obj, F.try_element_at(F.col("_amap"), k))
+                   .otherwise(F.try_element_at(F.col("_aarr"), k.cast("int") + 1)))
+        child_kind = (F.when(is_obj & ~F.map_contains_key(F.col("_amap"), k), F.lit(MISSING_KEY))
+                      .when(is_arr & (k.cast("int") >= F.size(F.col("_aarr"))), F.lit(MISSING_INDEX)))
+        e = F.when(into, F.col("_c.v")).otherwise(F.col("e"))
+        a = F.when(into, child_a).otherwise(F.col("a"))
+        self.out = [
+            F.when(into, child_path).otherwise(F.col("path")).alias("path"), e.alias("e"), a.alias("a"),
+            F.when(~pending, F.col("kind"))
+             .when(container, F.when(into, child_kind).otherwise(F.lit(_DROP)))
+             .when(F.col("_same"), F.lit(_DROP)).otherwise(F.lit(VALUE_MISMATCH)).alias("kind"),
+            F.when(into, k).otherwise(F.col("leaf")).alias("leaf"),
+            F.when(into, J.kind(F.col("_c.v"))).otherwise(F.col("ke")).alias("ke"),
+            F.when(into, J.kind(child_a)).otherwise(F.col("ka")).alias("ka")]
+
+    def level(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Pending containers become one row per child, pending scalars a
+        mismatch or a row marked equal; finished rows stay as they are."""
+        staged = df.select(*keys, *self.staged)
+        exploded = staged.select(*keys, *self.staged_names, self.explode)
+        return exploded.select(*keys, *self.out)
+
+    @property
+    def staged_names(self):
+        return ["path", "e", "a", "kind", "leaf", "ke", "ka", "_emap", "_amap", "_earr", "_aarr", "_same"]
+
+
 def diff_variants(pairs: DataFrame, keys: Sequence[str], expected: str, actual: str,
-                  levels: int) -> DataFrame:
+                  levels: int, kind: Column | None = None) -> DataFrame:
     """Differences between two Variant columns, walked ``levels + 1`` levels deep.
 
     ``levels`` must be at least the nesting depth of every expected document
-    (see :func:`max_depth`). Returns ``keys`` plus ``path, kind, expected,
-    actual, leaf`` where ``leaf`` is the last key or index of the path.
+    (see :func:`max_depth`). ``kind``, when given, marks rows that are
+    already a finished difference (for example a missing document). Returns
+    ``keys`` plus ``path, kind, expected, actual, leaf`` where ``leaf`` is the
+    last key or index of the path.
+
+    Each level is two projections around one ``explode_outer``, all of it
+    plain expressions inside whole-stage code generation, with no shuffle.
     """
-    start = pairs.select(*keys, F.array(_item(F.lit(""), F.col(expected), F.col(actual),
-                                              F.lit(None).cast("string"),
-                                              F.lit(None).cast("string"))).alias("_items"))
-    frontier = start
+    frontier = pairs.select(*keys, F.lit("").alias("path"), F.col(expected).alias("e"),
+                            F.col(actual).alias("a"),
+                            (kind if kind is not None else F.lit(None).cast("string")).alias("kind"),
+                            F.lit(None).cast("string").alias("leaf"),
+                            J.kind(F.col(expected)).alias("ke"), J.kind(F.col(actual)).alias("ka"))
+    walk = _Walk()
     for _ in range(levels + 1):
-        frontier = frontier.select(*keys, F.flatten(F.transform("_items", _expand)).alias("_items"))
-    out = frontier.select(*keys, F.explode("_items").alias("_it"))
+        frontier = walk.level(frontier, keys)
     # With enough levels nothing is left pending; name it rather than drop it.
-    kind = F.coalesce(F.col("_it.kind"), F.lit(TOO_DEEP))
-    return out.select(*keys, F.col("_it.path").alias("path"), kind.alias("kind"),
-                      J.render(F.col("_it.e")).alias("expected"), J.render(F.col("_it.a")).alias("actual"),
-                      F.col("_it.leaf").alias("leaf"))
+    done = frontier.where(F.coalesce(F.col("kind"), F.lit("")) != F.lit(_DROP))
+    return done.select(*keys, "path", F.coalesce(F.col("kind"), F.lit(TOO_DEEP)).alias("kind"),
+                       J.render(F.col("e"), F.col("ke")).alias("expected"),
+                       J.render(F.col("a"), F.col("ka")).alias("actual"), "leaf")
 
 
 def json_diff(pairs: DataFrame, keys: Sequence[str], expected_text: str, actual_text: str,
@@ -110,23 +136,18 @@ def json_diff(pairs: DataFrame, keys: Sequence[str], expected_text: str, actual_
     A row without an actual document (``has_actual`` false) gives one
     ``missing_document``; a side that is not valid JSON gives one
     ``malformed``; both at path ``''``. Otherwise the documents are walked.
+    Everything happens in one pass over ``pairs``.
     """
-    exp_v, act_v = J.parse_strict(F.col(expected_text)), J.parse_strict(F.col(actual_text))
-    present = F.col(has_actual) if has_actual else F.lit(True)
-    staged = pairs.select(*keys, exp_v.alias("_e"), act_v.alias("_a"), present.alias("_has"),
-                          F.col(expected_text).alias("_et"))
     if levels is None:
-        levels = max_depth(staged.where(F.col("_e").isNotNull() & F.col("_a").isNotNull()
-                                        & F.col("_has")), "_et")
-    walkable = staged.where(F.col("_has") & F.col("_e").isNotNull() & F.col("_a").isNotNull())
-    walked = diff_variants(walkable, keys, "_e", "_a", levels)
-    whole = staged.where(~F.col("_has") | F.col("_e").isNull() | F.col("_a").isNull()).select(
-        *keys, F.lit("").alias("path"),
-        F.when(~F.col("_has"), F.lit(MISSING_DOCUMENT)).otherwise(F.lit(MALFORMED)).alias("kind"),
-        J.render(F.col("_e")).alias("expected"),
-        F.when(F.col("_has"), J.render(F.col("_a"))).alias("actual"),
-        F.lit(None).cast("string").alias("leaf"))
-    return walked.unionByName(whole)
+        levels = max_depth(pairs, expected_text)
+    present = F.col(has_actual) if has_actual else F.lit(True)
+    staged = pairs.select(*keys, J.parse_strict(F.col(expected_text)).alias("_e"),
+                          J.parse_strict(F.col(actual_text)).alias("_a"), present.alias("_has"))
+    whole = (F.when(~F.col("_has"), F.lit(MISSING_DOCUMENT))
+             .when(F.col("_e").isNull() | F.col("_a").isNull(), F.lit(MALFORMED)))
+    # A missing actual document shows no actual value.
+    staged = staged.withColumn("_a", F.when(F.col("_has"), F.col("_a")))
+    return diff_variants(staged, keys, "_e", "_a", levels, kind=whole)
 
 
 def difference_detail(kind: Column, leaf: Column, expected: Column, actual: Column) -> Column:
