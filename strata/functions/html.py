@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.functions.json import let
+
 _NOISE = (r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
           r"|<style\b[^>]*>.*?(?:</style\s*>|$)")
 _WS_EDGES = r"^\s+|\s+$"
@@ -50,7 +52,8 @@ def decode_entities(text) -> Column:
             named_value = F.when(named == name, F.lit(value)).otherwise(named_value)
         return F.coalesce(F.when(code.isNotNull(), as_char), named_value, tok)
 
-    return F.when(_c(text).isNotNull(), F.array_join(F.transform(tokens, one), ""))
+    decoded = F.array_join(F.transform(tokens, one), "")
+    return F.when(_c(text).contains("&"), decoded).otherwise(_c(text))
 
 
 def strip_ws(text) -> Column:
@@ -81,11 +84,16 @@ def label_values(markup) -> Column:
     labels = F.transform(F.regexp_extract_all(m, F.lit(_DT_DD), 1), element_text)
     has_dd = F.regexp_extract_all(m, F.lit(_DT_DD), 2)
     values = F.regexp_extract_all(m, F.lit(_DT_DD), 3)
-    zipped = F.arrays_zip(labels.alias("label"), has_dd.alias("has"), values.alias("raw"))
-    first = F.filter(zipped, lambda x, i: F.array_position(labels, x["label"]) == i + 1)
-    return F.transform(first, lambda x: F.struct(
-        x["label"].alias("label"),
-        F.when(x["has"] != "", element_text(x["raw"])).alias("value")))
+
+    def pick(b):
+        zipped = F.arrays_zip(b["labels"].alias("label"), b["has"].alias("has"), b["raw"].alias("raw"))
+        first = F.filter(zipped, lambda x, i: F.array_position(b["labels"], x["label"]) == i + 1)
+        return F.transform(first, lambda x: F.struct(
+            x["label"].alias("label"),
+            F.when(x["has"] != "", element_text(x["raw"])).alias("value")))
+
+    # The label list is read once per pair below; bind it so it is decoded once.
+    return let({"labels": labels, "has": has_dd, "raw": values}, pick)
 
 
 def field_value(pairs, label: str) -> Column:

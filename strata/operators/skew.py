@@ -21,15 +21,18 @@ _HOT = "_hot"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = 0.001,
-             min_rows: int = 100_000) -> DataFrame:
+             min_rows: int = 100_000, sample: float = 0.01, seed: int = 17) -> DataFrame:
     """Keys holding at least ``hot_fraction`` of the rows (and ``min_rows``).
 
-    At most ``1 / hot_fraction`` keys can qualify, so the result has a proven
-    size bound and is safe to broadcast.
+    Counted on a ``sample`` of the key columns only, so finding them costs a
+    pruned scan and a small aggregate; which keys are salted never changes a
+    join's result, only its balance. At most ``1 / hot_fraction`` keys can
+    qualify, so the result has a proven size bound and is safe to broadcast.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.ceil(total * F.lit(hot_fraction)), F.lit(min_rows))
+    picked = df.select(*keys).sample(fraction=sample, seed=seed)
+    counts = picked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = picked.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(total * F.lit(hot_fraction), F.lit(min_rows * sample))
     return counts.where(F.col("_rows") >= threshold).select(*keys, F.lit(True).alias(_HOT))
 
 

@@ -128,26 +128,28 @@ def select_version(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(shown_no == F.col("version_no"), F.lit(False)).alias("shown_matches"))
 
 
-def _field_status(field: str, expected: Column, actual: Column, broken: Column) -> Column:
-    if field in DATE_FIELDS:
-        same = parse_page_date(actual) == parse_page_date(expected)
-    else:
-        same = actual == expected
-    return (F.when(broken, F.lit("broken"))
-            .when(F.coalesce(same, F.lit(False)), F.lit("passed")).otherwise(F.lit("failed")))
-
-
 def _checks(pages: DataFrame, fields, expected_of) -> DataFrame:
-    """One row per page and field: ``snapshot_id, field, status, expected, actual``."""
-    rows = []
+    """One row per page and field: ``snapshot_id, field, status, expected, actual``.
+
+    Fields become rows first, so one status expression serves them all.
+    """
+    specs = []
     for field, label in fields:
         expected, missing = expected_of(field)
-        actual = H.field_value(F.col("fields"), label)
-        broken = missing | ~H.has_field(F.col("fields"), label) | expected.isNull()
-        rows.append(F.struct(F.lit(field).alias("field"),
-                             _field_status(field, expected, actual, broken).alias("status"),
-                             expected.alias("expected"), actual.alias("actual")))
-    return pages.select("snapshot_id", F.inline(F.array(*rows)))
+        specs.append(F.struct(F.lit(field).alias("field"), F.lit(label).alias("label"),
+                              expected.alias("expected"), missing.alias("missing"),
+                              F.lit(field in DATE_FIELDS).alias("is_date")))
+    rows = pages.select("snapshot_id", "fields", F.inline(F.array(*specs)))
+    hit = F.filter("fields", lambda x: x["label"] == F.col("label"))
+    present = F.size(hit) > 0
+    actual = F.when(present, hit[0]["value"])
+    staged = rows.select("snapshot_id", "field", "expected", "is_date", actual.alias("actual"),
+                         (F.col("missing") | ~present | F.col("expected").isNull()).alias("broken"))
+    same = F.when(F.col("is_date"), parse_page_date(F.col("actual")) == parse_page_date(F.col("expected"))) \
+        .otherwise(F.col("actual") == F.col("expected"))
+    status = (F.when(F.col("broken"), F.lit("broken"))
+              .when(F.coalesce(same, F.lit(False)), F.lit("passed")).otherwise(F.lit("failed")))
+    return staged.select("snapshot_id", "field", status.alias("status"), "expected", "actual")
 
 
 def header_field_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -365,3 +365,20 @@ def revision_chain_check(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("in_chain"), 1)).alias("chain_length"),
         F.count(F.when(~F.col("in_chain"), 1)).alias("orphans"),
         F.min(F.when(F.col("in_chain"), F.col("sys_from"))).alias("start_recorded"))
+
+
+def hot_wells(spark: SparkSession, root: str, hot_fraction: float = 0.01) -> DataFrame:
+    """Wells holding at least ``hot_fraction`` of all production rows (current
+    and history together): the keys joins on well id must spread out.
+
+    ``uwi`` is NULL for a deleted well. At most ``1 / hot_fraction`` wells
+    qualify.
+    """
+    tb = Tables(spark, root)
+    ids = tb.well_production_records.select("well_id").unionByName(
+        tb.well_production_records_history.select("well_id"))
+    counts = ids.groupBy("well_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = ids.select(F.count(F.lit(1))).scalar()
+    hot = counts.where(F.col("rows") >= total * F.lit(hot_fraction)).withColumn("share", F.col("rows") / total)
+    wells = tb.wells.select(F.col("id").alias("well_id"), "uwi")
+    return hot.join(wells, "well_id", "left").select("well_id", "uwi", "rows", "share")

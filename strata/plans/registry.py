@@ -37,6 +37,7 @@ JOBS = {
     "apply_production_changes": production.apply_production_changes,
     "load_production_tables": production.load_production_tables,
     "revision_chain_check": production.revision_chain_check,
+    "hot_wells": production.hot_wells,
     "status_counts": reports.status_counts,
     "run_summary": reports.run_summary,
     "duration_stats": reports.duration_stats,
@@ -87,6 +88,7 @@ JOBS = {
     "stream_page_reconciliation": incremental.stream_page_reconciliation,
     "incremental_timeline_refresh": incremental.incremental_timeline_refresh,
     "run_named_query": catalog.run_named_query,
+    "production_change_feed": incremental.production_change_feed,
 }
 
 
