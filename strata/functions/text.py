@@ -41,10 +41,26 @@ def null_placeholder(c) -> Column:
     return F.coalesce(_col(c), F.lit(MISSING_MARK))
 
 
-def empty_placeholder(c) -> Column:
-    """The missing-value mark for NULL or the empty string; text of spaces stays."""
+def empty_placeholder(c, kind: str = "string") -> Column:
+    """The missing-value mark for an empty value, the value (as text) otherwise.
+
+    What counts as empty depends on the column's kind: NULL always; ``""``
+    for text (text of spaces stays); 0 for numbers; false for booleans; no
+    elements for arrays and maps.
+    """
     c = _col(c)
-    return F.when(c.isNull() | (c == F.lit("")), F.lit(MISSING_MARK)).otherwise(c)
+    if kind == "string":
+        empty = c == F.lit("")
+    elif kind == "number":
+        empty = c == F.lit(0)
+    elif kind == "boolean":
+        empty = ~c
+    elif kind in ("array", "map"):
+        empty = F.size(c) == 0
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    text = c if kind == "string" else (F.to_json(c) if kind in ("array", "map") else c.cast("string"))
+    return F.when(c.isNull() | empty, F.lit(MISSING_MARK)).otherwise(text)
 
 
 def as_utc(ts) -> Column:

@@ -89,7 +89,12 @@ def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str], cond
         unmatched = small.join(big.select(*keys).distinct(), list(keys), "left_anti")
     else:
         ids = list(small_id or small.columns)
-        unmatched = small.join(inner.select(*ids).distinct(), ids, "left_anti")
+        matched = inner.select(*ids).distinct().alias("_m")
+        same = F.lit(True)
+        for c in ids:
+            same = same & F.col(f"_s.{c}").eqNullSafe(F.col(f"_m.{c}"))
+        unmatched = small.alias("_s").join(matched, same, "left_anti").select(
+            *[F.col(f"_s.{c}").alias(c) for c in small.columns])
     extra = [c for c in big.columns if c not in keys]
     for c in extra:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))

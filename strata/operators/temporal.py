@@ -109,3 +109,73 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
                       *[F.col(c).alias(c) for c in keep])
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in keep])
+
+
+def key_filter(df: DataFrame, key: str, keys=None) -> DataFrame:
+    """Rows whose ``key`` is one of ``keys``; every row when ``keys`` is None.
+
+    A small list becomes an ``IN`` filter that reaches the scan; a DataFrame
+    of keys becomes a semi-join.
+    """
+    if keys is None:
+        return df
+    if isinstance(keys, DataFrame):
+        return df.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
+    return df.where(F.col(key).isin(list(keys)))
+
+
+# A range written as text: an opening bracket, two quoted or bare bounds and
+# a closing bracket, an empty bound meaning unbounded.
+_RANGE = r'^\s*([\[(])\s*"?([^",]*)"?\s*,\s*"?([^",\])]*)"?\s*([\])])\s*$'
+
+
+def period_bounds(text) -> Column:
+    """``struct(sys_from, sys_to)`` of an exported range such as
+    ``["2024-12-06 00:10:57.634736+00","2024-12-08 07:42:28.497023+00")``.
+
+    An empty or ``infinity`` upper bound is NULL (open); text that is not a
+    range gives NULL bounds.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    lo = F.regexp_extract(t, _RANGE, 2)
+    hi = F.regexp_extract(t, _RANGE, 3)
+
+    def ts(s):
+        s = F.regexp_replace(s, r"([+-]\d\d)$", "$1:00")
+        return F.when((s != "") & ~F.lower(s).isin("infinity", "-infinity"), F.try_to_timestamp(s))
+
+    return F.struct(ts(lo).alias("sys_from"), ts(hi).alias("sys_to"))
+
+
+def as_of_join(probes: DataFrame, current: DataFrame, history: DataFrame, on: str, fact_key: str,
+               at: str, closed: str = "both", **salt_options) -> DataFrame:
+    """Each probe row with every fact row visible at the probe's time ``at``.
+
+    ``probes`` carries the entity key ``on`` and the time column ``at``;
+    facts match on ``fact_key`` and are visible as in :func:`snapshot_as_of`.
+    Probes without a visible fact keep one row with NULL fact columns. The
+    pairing is a salted equi-join on the key with the period as a residual
+    condition, so a hot entity is spread over many tasks. Repeated probe rows
+    repeat their matches.
+    """
+    from strata.operators.skew import salted_join
+
+    facts = revisions(current, history).withColumnRenamed(fact_key, on)
+    upper = (lambda f, p: f["sys_to"] >= p[at]) if closed == "both" else (lambda f, p: f["sys_to"] > p[at])
+
+    def visible(f, p):
+        return (f["sys_from"] <= p[at]) & ((f["source"] == F.lit(CURRENT))
+                                          | (f["sys_to"].isNotNull() & upper(f, p)))
+
+    paired = salted_join(facts, probes, [on], visible, **salt_options)
+    fact_cols = [c for c in facts.columns if c != on]
+    probe_cols = probes.columns
+    matched = paired.select(*probe_cols).distinct().alias("_m")
+    p = probes.alias("_p")
+    same = F.lit(True)
+    for c in probe_cols:
+        same = same & F.col(f"_p.{c}").eqNullSafe(F.col(f"_m.{c}"))
+    empty = p.join(matched, same, "left_anti").select(*[F.col(f"_p.{c}").alias(c) for c in probe_cols])
+    for c in fact_cols:
+        empty = empty.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
+    return paired.select(*probe_cols, *fact_cols).unionByName(empty.select(*probe_cols, *fact_cols))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import trim_ws, utc_date
 from strata.operators.skew import salted_join, salted_left_join
-from strata.operators.temporal import (CURRENT, HISTORY, as_instant, earliest_per_key,
+from strata.operators.temporal import (CURRENT, HISTORY, as_instant, as_of_join, earliest_per_key,
                                        latest_per_key, revision_rank, revisions, snapshot_as_of)
 from strata.sources.tables import SCHEMAS, Tables, read_table
 
@@ -47,17 +47,11 @@ def version_visible_facts(spark: SparkSession, root: str) -> DataFrame:
                 .select("uwi", F.col("sys_from").alias("version_start"),
                         F.col("sys_to").alias("version_end"))
                 .join(tb.wells.select("uwi", "id"), "uwi", "inner"))
-    facts = _facts(tb).select("source", "record_id", F.col("well_id").alias("id"), "date",
-                              "sys_from", "sys_to")
-    paired = salted_join(facts, versions, ["id"], _visible_to("version_start"))
-    matched = paired.select("id", "version_start").distinct()
-    empty = (versions.join(matched, ["id", "version_start"], "left_anti")
-             .select("uwi", "version_start", "version_end",
-                     F.lit(None).cast("string").alias("source"),
-                     F.lit(None).cast("long").alias("record_id"),
-                     F.lit(None).cast("date").alias("date")))
-    return paired.select("uwi", "version_start", "version_end", "source", "record_id",
-                         "date").unionByName(empty)
+    paired = as_of_join(versions, tb.well_production_records.select("record_id", "well_id", "date", "sys_from"),
+                        tb.well_production_records_history.select("record_id", "well_id", "date", "sys_from",
+                                                                  "sys_to"),
+                        on="id", fact_key="well_id", at="version_start")
+    return paired.select("uwi", "version_start", "version_end", "source", "record_id", "date")
 
 
 def wells_with_production(spark: SparkSession, root: str) -> DataFrame:
