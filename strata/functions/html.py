@@ -5,7 +5,7 @@ comments. :func:`visible_markup` first removes scripts, styles and comments
 (whichever starts first wins, as an HTML tokenizer would), and the
 extractors then match only the shapes the well page uses: ``<dt>``/``<dd>``
 pairs, the version picker list, the selected-version label and links. They
-do not run scripts or judge visibility.
+do not run scripts or work out what a browser would show.
 """
 
 from __future__ import annotations
