@@ -44,3 +44,19 @@ def test_distinct_failing_checks_within_five_percent(spark, mid_root):
     assert set(got) == set(want)
     for day, n in want.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_latency_percentiles_ranks(spark, mid_root):
+    from strata.plans import api
+    got = {r.endpoint: r for r in api.response_latency_percentiles(spark, mid_root).collect()}
+    finals = duck_query(mid_root, """
+        WITH f AS (SELECT * FROM (SELECT DISTINCT * FROM api_responses)
+                   QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, response_id DESC) = 1)
+        SELECT r.endpoint, f.elapsed_ms FROM f JOIN api_requests r USING (request_id)""")
+    groups = finals.groupby("endpoint")["elapsed_ms"].apply(list).to_dict()
+    assert set(got) == set(groups)
+    for endpoint, values in groups.items():
+        row = got[endpoint]
+        assert row.responses == len(values)
+        for q, v in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
+            assert _within_rank(values, v, q)
