@@ -127,3 +127,74 @@ def test_version_list_reconciliation(spark, root, world):
         want.append((row["snapshot_id"], uwi, "passed" if first is None else "failed", len(exp), len(act), first))
     got = [tuple(r) for r in pages.version_list_reconciliation(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_select_version(spark, root, world):
+    _, timeline, snaps = world
+    names = {(r["uwi"], r["version_no"]): r["version_name"] for r in timeline}
+    want = []
+    for row, tree in snaps:
+        uwi = P.strip(row["uwi"])
+        n = _num(row["requested_version"])
+        shown = P.selected(tree)
+        name = names.get((uwi, n))
+        want.append((row["snapshot_id"], n, name is not None, name, shown,
+                     n is not None and _num(shown) == n))
+    got = [tuple(r) for r in pages.select_version(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_normalize_page_urls(spark, root, world):
+    _, _, snaps = world
+    want = []
+    for row, _ in snaps:
+        url = row["url"]
+        if url is None:
+            want.append((row["snapshot_id"], None, False))
+            continue
+        cut = min([i for i in (url.find("?"), url.find("#")) if i >= 0], default=len(url))
+        head = url[:cut].rstrip("/")
+        want.append((row["snapshot_id"], head + url[cut:], head.endswith("/wells/" + P.strip(row["uwi"]))))
+    got = [tuple(r) for r in pages.normalize_page_urls(spark, root).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_parse_page_dates_and_period_ends(spark, root, world):
+    _, _, snaps = world
+    want = []
+    for row, tree in snaps:
+        for label, value in P.fields(tree):
+            if label.endswith("Date"):
+                want.append((row["snapshot_id"], label, value, _date(value)))
+    got = [tuple(r) for r in pages.parse_page_dates(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    ends = {(r.snapshot_id, r.pos): r.period_end for r in pages.parse_period_end(spark, root).collect()}
+    for r in pages.parse_version_labels(spark, root).collect():
+        text = r.date_range
+        end = text.split(" - ", 1)[1] if text and " - " in text else None
+        parsed = _date(end)
+        got_end = ends[(r.snapshot_id, r.pos)]
+        assert (got_end.date() if got_end else None) == parsed
+
+
+def test_summaries_add_up(spark, root):
+    fields = [tuple(r) for r in pages.header_field_reconciliation(spark, root).collect()]
+    fields += [tuple(r) for r in pages.milestone_date_check(spark, root).collect()]
+    rates = {r.field: r for r in pages.field_mismatch_rates(spark, root).collect()}
+    assert len(rates) == 10
+    for field, r in rates.items():
+        rows = [f for f in fields if f[1] == field]
+        failed = sum(1 for f in rows if f[2] == "failed")
+        broken = sum(1 for f in rows if f[2] == "broken")
+        assert (r.checks, r.failed, r.broken) == (len(rows), failed, broken)
+        assert r.fail_share == (failed / (len(rows) - broken) if len(rows) > broken else None)
+    lists = {r.snapshot_id: r for r in pages.version_list_reconciliation(spark, root).collect()}
+    summary = {r.uwi: r for r in pages.well_verification_summary(spark, root).collect()}
+    assert sum(r.snapshots for r in summary.values()) == len(lists)
+    for uwi, r in summary.items():
+        snap_ids = {s for s, row in lists.items() if row.uwi == uwi}
+        lf = sum(1 for s in snap_ids if lists[s].status == "failed")
+        ff = sum(1 for f in fields[:len(fields)] if f[0] in snap_ids and f[2] == "failed"
+                 and f[1] in {x for x, _ in pages.HEADER_FIELDS})
+        assert (r.list_failed, r.field_failed) == (lf, ff)
+        assert r.verdict == ("failed" if lf + ff else ("broken" if r.broken else "passed"))
