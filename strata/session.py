@@ -38,18 +38,25 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     return spark
 
 
+class CheckpointDirMissing(RuntimeError):
+    """A cluster session has no shared ``spark.checkpoint.dir``."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins. Only a session without one (a local run or a test) gets a
-    fresh scratch folder of its own.
+    always wins. Only a local session without one (a local run or a test)
+    gets a fresh scratch folder of its own; a cluster session without one is
+    refused, as a folder on one machine is not visible to the others.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise CheckpointDirMissing("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="strata-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
