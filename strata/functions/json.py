@@ -110,10 +110,22 @@ def let(values: dict, body) -> Column:
     an expression used several times is bound here through a one-element
     ``transform``.
     """
-    bound = F.array(F.struct(*[c.alias(n) for n, c in values.items()]))
+    bound = F.array(record(**values))
     return F.transform(bound, body)[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given field names.
+
+    ``named_struct`` keeps the names however deeply the struct is nested,
+    where aliases inside a ``struct`` can be dropped.
+    """
+    parts = []
+    for name, c in fields.items():
+        parts += [F.lit(name), c]
+    return F.named_struct(*parts)
+
+
 def as_map(v) -> Column:
     return F.try_variant_get(_c(v), "$", "map<string,variant>")
 
@@ -190,7 +202,7 @@ def json_attribute(v, dotted: str) -> Column:
     present = F.coalesce(ok, F.lit(False))
     is_null = F.when(present, F.is_variant_null(cur)).otherwise(F.lit(False))
     value = F.when(present & ~is_null, render(cur))
-    return F.struct(present.alias("present"), is_null.alias("is_null"), value.alias("value"))
+    return record(present=present, is_null=is_null, value=value)
 
 
 def json_pluck(v, array_key: str, item_key: str) -> Column:

@@ -357,27 +357,45 @@ def response_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_response_validation(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per API check: status code, well-formed body, schema and differences."""
+    """One verdict per API check: status code, well-formed body, schema and differences.
+
+    One pass: each request becomes one row to walk plus one summary row that
+    carries its status, body and schema verdicts through the walk, so the
+    final-response join and the parsing happen once; a group-by then counts
+    each request's differences.
+    """
     tb = Tables(spark, root)
     schemas = load_schemas(tb.json_schemas)
+    levels = _levels(tb)
     x = _final_checks_base(tb)
     known, errors = schema_errors(F.col("schema_name"), F.col("_act"), schemas)
-    counts = (_prioritised(tb).groupBy("request_id")
-              .agg(F.count(F.lit(1)).alias("_d"), F.count(F.when(F.col("priority") == "P1", 1)).alias("_p1")))
-    y = x.select("request_id", "endpoint", "_has", "status_code", "expected_status", "schema_name",
-                 F.col("_act").isNotNull().alias("body_valid"), known.alias("_known"), errors.alias("_errs"))
-    y = y.join(counts, "request_id", "left")
+    body_valid = F.col("_act").isNotNull()
     status_ok = F.coalesce(F.col("status_code") == F.col("expected_status"), F.lit(False))
-    schema_valid = F.when(F.col("schema_name").isNotNull() & F.col("_known") & F.col("body_valid"),
-                          F.size("_errs") == 0)
-    diffs = F.when(F.col("body_valid"), F.coalesce(F.col("_d"), F.lit(0))).cast("long")
-    p1 = F.when(F.col("body_valid"), F.coalesce(F.col("_p1"), F.lit(0))).cast("long")
+    schema_valid = F.when(F.col("schema_name").isNotNull() & known & body_valid, F.size(errors) == 0)
+    whole = (F.when(~F.col("_has"), F.lit(D.MISSING_DOCUMENT))
+             .when(F.col("_exp").isNull() | F.col("_act").isNull(), F.lit(D.MALFORMED)))
+    null_v = F.lit(None).cast("variant")
+    keys = ["request_id", "endpoint", "_has", "status_ok", "body_valid", "schema_valid", "_summary"]
+    seeded = x.select(
+        "request_id", "endpoint", "_has", status_ok.alias("status_ok"), body_valid.alias("body_valid"),
+        schema_valid.alias("schema_valid"),
+        F.explode(F.array(
+            J.record(summary=F.lit(False), e=F.col("_exp"), a=F.when(F.col("_has"), F.col("_act")), kind=whole),
+            J.record(summary=F.lit(True), e=null_v, a=null_v, kind=F.lit("summary")))).alias("_s"))
+    seeded = seeded.select(*keys[:-1], F.col("_s.summary").alias("_summary"), F.col("_s.e").alias("_e"),
+                           F.col("_s.a").alias("_a"), F.col("_s.kind").alias("_kind"))
+    walked = D.diff_variants(seeded, keys, "_e", "_a", levels, kind=F.col("_kind"))
+    ranked = _assign(walked, tb.priority_rules)
+    per_request = ranked.groupBy(*keys[:-1]).agg(
+        F.count(F.when(~F.col("_summary"), 1)).alias("_d"),
+        F.count(F.when(~F.col("_summary") & (F.col("priority") == "P1"), 1)).alias("_p1"))
+    diffs = F.when(F.col("body_valid"), F.col("_d")).cast("long")
+    p1 = F.when(F.col("body_valid"), F.col("_p1")).cast("long")
     status = (F.when(~F.col("_has"), "broken")
-              .when(status_ok & F.col("body_valid") & F.coalesce(schema_valid, F.lit(True)) & (diffs == 0),
-                    "passed").otherwise("failed"))
-    return y.select("request_id", "endpoint", status.alias("status"), status_ok.alias("status_ok"),
-                    "body_valid", schema_valid.alias("schema_valid"), diffs.alias("differences"),
-                    p1.alias("p1_differences"))
+              .when(F.col("status_ok") & F.col("body_valid") & F.coalesce(F.col("schema_valid"), F.lit(True))
+                    & (diffs == 0), "passed").otherwise("failed"))
+    return per_request.select("request_id", "endpoint", status.alias("status"), "status_ok", "body_valid",
+                              "schema_valid", diffs.alias("differences"), p1.alias("p1_differences"))
 
 
 def validate_api_responses(spark: SparkSession, root: str, out_dir: str, run_id: str,
