@@ -158,3 +158,10 @@ def split_version_label(text) -> Column:
     rest = F.regexp_extract(t, r"(?s)^.*? \((.*)$", 1)
     rng = F.when(pos > 0, F.regexp_replace(rest, r"\)$", ""))
     return F.struct(name.alias("name"), rng.alias("range"))
+
+
+def page_title(markup) -> Column:
+    """Text of the first ``<h1>`` (NULL if none)."""
+    pat = r"(?is)<h1\b[^>]*>(.*?)</h1\s*>"
+    m = _c(markup)
+    return F.when(m.rlike(pat), element_text(F.regexp_extract(m, pat, 1)))

@@ -52,7 +52,8 @@ def read_pages(snapshots: DataFrame) -> DataFrame:
         H.label_values("_m").alias("fields"),
         H.version_list_items("_m").alias("options"),
         H.selected_version("_m").alias("shown"),
-        H.link_targets("_m").alias("links"))
+        H.link_targets("_m").alias("links"),
+        H.page_title("_m").alias("title"))
 
 
 def _pages(spark, root) -> DataFrame:

@@ -91,3 +91,14 @@ def test_write_runs_keeps_other_runs(spark):
     write_runs(spark.createDataFrame([("r2", "b", "passed")], schema), out)
     got = _rows(spark.read.parquet(out).select("run_id", "check_id", "status"))
     assert got == [("r1", "a", "passed"), ("r2", "b", "passed")]
+
+
+def test_write_runs_formats_and_metadata(spark):
+    schema = "run_id string, check_id string, status string"
+    rows = spark.createDataFrame([("r1", "a", "passed"), ("r1", "b", "failed")], schema)
+    for fmt in ("json", "csv"):
+        out = tempfile.mkdtemp(prefix=f"strata-{fmt}-")
+        write_runs(rows, out, fmt=fmt, metadata={"environment": "staging"})
+        reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+        back = reader.format(fmt).load(out).select("run_id", "check_id", "status", "environment")
+        assert _rows(back) == [("r1", "a", "passed", "staging"), ("r1", "b", "failed", "staging")]
