@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -41,13 +41,19 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], condition
                 min_rows: int = 100_000, salt_of: Column | None = None) -> DataFrame:
     """Equi-join ``big`` and ``small`` on ``keys`` (plus ``condition``) with hot keys salted.
 
+    Whether any key is hot is decided first, with one small job over a
+    sample of the key column; without hot keys this is a plain join.
+
     ``condition`` is a function ``(big, small) -> Column`` for extra, non-equi
     predicates such as a time range. ``how`` is ``inner`` or ``left_semi`` /
     ``left_anti`` from the big side. The key columns appear once in the output,
     as with ``join(on=[...])``. ``salt_of`` spreads a hot key's big-side rows;
     by default a hash of all its columns.
     """
-    hot = F.broadcast(hot_keys(big, keys, hot_fraction, min_rows))
+    found = hot_keys(big, keys, hot_fraction, min_rows)
+    if found.isEmpty():
+        return _plain_join(big, small, keys, condition, how)
+    hot = F.broadcast(found)
     spread = salt_of if salt_of is not None else F.xxhash64(*[F.col(c) for c in big.columns])
     b = (big.join(hot, list(keys), "left")
          .withColumn(SALT, F.when(F.col(_HOT), F.pmod(spread, F.lit(buckets))).otherwise(F.lit(0)))
@@ -72,6 +78,21 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], condition
                       *[F.col(f"_small.{c}") for c in small_cols])
 
 
+def _plain_join(big: DataFrame, small: DataFrame, keys: Sequence[str], condition, how: str) -> DataFrame:
+    """The same join without salting, for inputs with no hot key."""
+    b_alias, s_alias = big.alias("_big"), small.alias("_small")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(f"_big.{k}") == F.col(f"_small.{k}"))
+    if condition is not None:
+        cond = cond & condition(b_alias, s_alias)
+    out = b_alias.join(s_alias, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    small_cols = [c for c in small.columns if c not in set(keys)]
+    return out.select(*[F.col(f"_big.{c}") for c in big.columns], *[F.col(f"_small.{c}") for c in small_cols])
+
+
 def salted_left_join(small: DataFrame, big: DataFrame, keys: Sequence[str], condition=None,
                      small_id: Sequence[str] | None = None, **options) -> DataFrame:
     """``small LEFT JOIN big`` that stays balanced when ``big`` has hot keys.
@@ -109,3 +130,42 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], sort_value: Column,
+                out: str = "pos", buckets: int = 64, hot_fraction: float = 0.001,
+                min_rows: int = 100_000, sample: float = 0.01) -> DataFrame:
+    """``row_number() over (partition by keys order by order)``, without
+    putting a hot key's rows in one task.
+
+    Keys that are not hot are numbered with an ordinary window. A hot key's
+    rows are cut into up to ``buckets`` ranges of ``sort_value`` - a number
+    that orders like the first element of ``order`` (NULLs mapped to a
+    value) - using approximate quantiles; each range is numbered on its own
+    and shifted by the sizes of the ranges before it. Equal sort values fall
+    in the same range, so the numbering is a valid row_number of the full
+    order; ties in ``order`` may take either position, as with a window.
+    """
+    found = hot_keys(df, keys, hot_fraction, min_rows, sample)
+    if found.isEmpty():
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+    hot = F.broadcast(found)
+    tagged = df.join(hot, list(keys), "left")
+    cold = tagged.where(F.col(_HOT).isNull()).drop(_HOT)
+    cold = cold.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    warm = tagged.where(F.col(_HOT)).drop(_HOT).withColumn("_v", sort_value.cast("double"))
+    qs = [i / buckets for i in range(1, buckets)]
+    # One row per hot key: at most 1 / hot_fraction rows.
+    bounds = warm.groupBy(*keys).agg(F.percentile_approx("_v", qs, 10_000).alias("_b"))
+    warm = (warm.join(F.broadcast(bounds), list(keys))
+            .withColumn("_bucket", F.size(F.filter("_b", lambda x: x < F.col("_v")))).drop("_b"))
+    local = warm.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    # One row per hot key and bucket: at most buckets / hot_fraction rows.
+    sizes = warm.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = (local.join(F.broadcast(offsets), [*keys, "_bucket"])
+                .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+                .drop("_v", "_bucket", "_local", "_offset"))
+    return cold.withColumn(out, F.col(out).cast("int")).unionByName(numbered.select(*cold.columns))

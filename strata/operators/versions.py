@@ -8,10 +8,13 @@ readers in :mod:`strata.operators.temporal` give past attributes instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.skew import row_numbers
+
 CURRENT_TAG = "current"
+_LATEST = 2 ** 62
 HISTORICAL_TAG = "historical"
 
 
@@ -43,11 +46,19 @@ def all_versions(entities: DataFrame, history: DataFrame, key: str = "uwi") -> D
 
 def display_order(versions: DataFrame, key: str = "uwi") -> DataFrame:
     """Position of each version as a page lists it: current first, then past
-    versions by end descending (open end last), then start descending."""
-    w = Window.partitionBy(key).orderBy(
-        F.desc((F.col("version_type") == F.lit(CURRENT_TAG)).cast("int")),
-        F.desc_nulls_last("end_period"), F.desc("start_period"))
-    return versions.withColumn("display_pos", F.row_number().over(w).cast("int"))
+    versions by end descending (open end last), then start descending.
+
+    Each key has one current row (position 1); past rows are numbered with
+    :func:`strata.operators.skew.row_numbers`, so a key with very many past
+    versions is numbered across many tasks.
+    """
+    is_cur = F.col("version_type") == F.lit(CURRENT_TAG)
+    current = versions.where(is_cur).withColumn("display_pos", F.lit(1))
+    past = row_numbers(versions.where(~is_cur), [key],
+                       [F.desc_nulls_last("end_period"), F.desc("start_period")],
+                       F.coalesce(-F.unix_micros("end_period"), F.lit(_LATEST)), out="display_pos")
+    past = past.withColumn("display_pos", (F.col("display_pos") + 1).cast("int"))
+    return current.withColumn("display_pos", F.col("display_pos").cast("int")).unionByName(past)
 
 
 def numbered_versions(entities: DataFrame, history: DataFrame, key: str = "uwi",
@@ -64,9 +75,11 @@ def numbered_versions(entities: DataFrame, history: DataFrame, key: str = "uwi",
             .withColumn("is_current", F.lit(False)))
     cur = entities.select(key, "sys_from", F.lit(None).cast("timestamp").alias("sys_to"), id_col,
                           F.lit(True).alias("is_current"))
-    versions = past.unionByName(cur)
-    # Versions of one entity are few (one per recorded change), so numbering
-    # them with a window partitioned by the key keeps each partition small.
-    w = Window.partitionBy(key).orderBy(F.col("is_current").asc(), F.asc_nulls_first("sys_to"),
-                                        F.asc("sys_from"))
-    return versions.withColumn("version_no", F.row_number().over(w).cast("int"))
+    # Past versions are numbered by end (open end first), then start; the
+    # numbering spreads an entity with very many versions over many tasks.
+    numbered = row_numbers(past, [key], [F.asc_nulls_first("sys_to"), F.asc("sys_from")],
+                           F.coalesce(F.unix_micros("sys_to"), F.lit(-_LATEST)), out="version_no")
+    counts = past.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    current = (cur.join(counts, key, "left")
+               .withColumn("version_no", (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("int")).drop("_n"))
+    return numbered.unionByName(current.select(*numbered.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import trim_ws, utc_date
-from strata.operators.skew import salted_join, salted_left_join
+from strata.operators.skew import row_numbers, salted_join, salted_left_join
 from strata.operators.temporal import (CURRENT, HISTORY, as_instant, as_of_join, earliest_per_key,
                                        latest_per_key, revision_rank, revisions, snapshot_as_of)
 from strata.sources.tables import SCHEMAS, Tables, read_table
@@ -202,9 +202,10 @@ def _period_audit(history: DataFrame, current: DataFrame, key: str, table_name:
                .select(key, "sys_from", "sys_to", F.lit(0).alias("_cur"))
                .unionByName(current.select(key, "sys_from", F.lit(None).cast("timestamp").alias("sys_to"),
                                            F.lit(1).alias("_cur"))))
-    w = Window.partitionBy(key).orderBy("sys_from", "_cur", F.asc_nulls_last("sys_to"))
-    prev_to = F.lag("sys_to").over(w)
-    steps = periods.select(prev_to.alias("a_to"), F.col("sys_from").alias("b_from"))
+    numbered = row_numbers(periods, [key], [F.asc("sys_from"), F.asc("_cur"), F.asc_nulls_last("sys_to")],
+                           F.unix_micros("sys_from"), out="_pos")
+    prev = numbered.select(key, (F.col("_pos") + 1).alias("_pos"), F.col("sys_to").alias("a_to"))
+    steps = numbered.join(prev, [key, "_pos"]).select("a_to", F.col("sys_from").alias("b_from"))
     pair_issues = steps.agg(
         F.count(F.when(F.col("b_from") > F.col("a_to"), 1)).alias("gap"),
         F.count(F.when(F.col("b_from") < F.col("a_to"), 1)).alias("overlap"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import MISSING_MARK, display_name, format_date, null_placeholder
 from strata.functions.text import empty_placeholder as empty_mark
 from strata.functions.text import period_label, title_case, trim_ws
 from strata.operators import versions as V
+from strata.operators.skew import row_numbers
 from strata.operators.spans import activity_span as _activity_span
 from strata.operators.spans import spans_at
 from strata.operators.temporal import latest_per_key, revision_rank, snapshot_as_of
@@ -161,22 +162,25 @@ def well_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
                            *WELL_ATTRIBUTES).withColumn("_cur", F.lit(2)))
     versions = hist.unionByName(cur)
     # Versions tied on both bounds are put in a fixed order by their values.
-    w = Window.partitionBy("uwi").orderBy("sys_from", "_cur", F.asc_nulls_last("sys_to"),
-                                          *[F.asc_nulls_first(c) for c in WELL_ATTRIBUTES])
+    order = [F.asc("sys_from"), F.asc("_cur"), F.asc_nulls_last("sys_to"),
+             *[F.asc_nulls_first(c) for c in WELL_ATTRIBUTES]]
+    numbered = row_numbers(versions, ["uwi"], order, F.unix_micros("sys_from"), out="_pos")
 
     def as_text(c):
         return F.date_format(F.col(c), "yyyy-MM-dd") if c.endswith("_date") else F.col(c)
 
-    pairs = versions.select(
+    # Each version meets its predecessor through an equi-join on (uwi, position).
+    prev = numbered.select("uwi", (F.col("_pos") + 1).alias("_pos"),
+                           *[F.col(c).alias("_old_" + c) for c in WELL_ATTRIBUTES])
+    pairs = numbered.join(prev, ["uwi", "_pos"]).select(
         "uwi", F.col("sys_from").alias("changed_at"),
         F.array(*[F.struct(F.lit(c).alias("attribute"),
-                           F.lag(as_text(c)).over(w).alias("old_value"),
+                           (F.date_format(F.col("_old_" + c), "yyyy-MM-dd") if c.endswith("_date")
+                            else F.col("_old_" + c)).alias("old_value"),
                            as_text(c).alias("new_value"),
-                           (~F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))).alias("changed"))
-                  for c in WELL_ATTRIBUTES]).alias("_a"),
-        F.row_number().over(w).alias("_pos"))
-    return (pairs.where(F.col("_pos") > 1)
-            .select("uwi", "changed_at", F.inline("_a"))
+                           (~F.col("_old_" + c).eqNullSafe(F.col(c))).alias("changed"))
+                  for c in WELL_ATTRIBUTES]).alias("_a"))
+    return (pairs.select("uwi", "changed_at", F.inline("_a"))
             .where("changed")
             .select("uwi", "changed_at", "attribute", "old_value", "new_value"))
 

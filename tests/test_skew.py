@@ -44,3 +44,18 @@ def test_spans_with_salting_match_spans_without(spark, mid_root):
                  hot_fraction=0.05, min_rows=10, buckets=9)
     b = spans_at(probes, tb.well_production_records, tb.well_production_records_history)
     assert _rows(a) == _rows(b)
+
+
+def test_row_numbers_split_hot_keys(spark):
+    import datetime as dt
+    from strata.operators.skew import row_numbers
+    # One hot key with many rows (some sharing a value), two small keys.
+    rows = [("hot", i // 3, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(3000)]
+    rows += [("a", 5, dt.datetime(2024, 1, 1)), ("a", 1, dt.datetime(2024, 1, 2)), ("b", None, None)]
+    df = spark.createDataFrame(rows, "k string, v int, t timestamp")
+    order = [F.asc_nulls_first("v"), F.asc("t")]
+    got = row_numbers(df, ["k"], order, F.coalesce(F.col("v"), F.lit(-1)), buckets=8, hot_fraction=0.5,
+                      min_rows=10, sample=1.0)
+    from pyspark.sql import Window
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("int"))
+    assert _rows(got.select("k", "v", "t", "pos")) == _rows(want.select("k", "v", "t", "pos"))
