@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from strata.operators.results import (STATUSES, count_by_status, executions, run_results,
                                       run_starts)
+from strata.operators.skew import row_numbers
 from strata.session import scratch_path
 from strata.sources.tables import SCHEMAS, Tables
 
@@ -106,25 +107,28 @@ def flaky_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
-    """Longest and current run of consecutive failing runs per check."""
+    """Longest and current run of consecutive failing runs per check.
+
+    Runs of a check are numbered in order (by run start, then run id), once
+    over all its runs and once within its failing runs; consecutive failing
+    runs share the difference of the two numbers, which names their streak.
+    Both numberings are skew-safe (:func:`strata.operators.skew.row_numbers`).
+    """
     execs = _execs(spark, root)
     res = (run_results(execs, keep=()).join(run_starts(execs), "run_id")
            .withColumn("_bad", F.col("status").isin("failed", "broken").cast("int")))
-    order = Window.partitionBy("check_id").orderBy("run_start", "run_id")
-    # Runs since the last passing run form islands of consecutive failures.
-    islands = res.withColumn("_island", F.sum(1 - F.col("_bad")).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    lengths = (islands.where(F.col("_bad") == 1).groupBy("check_id", "_island")
-               .agg(F.count(F.lit(1)).alias("_len")))
-    last = islands.groupBy("check_id").agg(
-        F.max(F.struct("run_start", "run_id", "_bad", "_island")).alias("_last"))
-    longest = lengths.groupBy("check_id").agg(F.max("_len").alias("longest_streak"))
-    current = (last.join(lengths, (last["check_id"] == lengths["check_id"])
-                         & (last["_last._island"] == lengths["_island"]) & (last["_last._bad"] == 1), "left")
-               .select(last["check_id"], F.coalesce(lengths["_len"], F.lit(0)).alias("current_streak")))
-    return (longest.join(current, "check_id")
-            .select("check_id", F.col("longest_streak").cast("int"), F.col("current_streak").cast("int"))
-            .where(F.col("longest_streak") > 0))
+    order = [F.asc("run_start"), F.asc("run_id")]
+    numbered = row_numbers(res, ["check_id"], order, F.col("run_start"), out="_pos")
+    failing = row_numbers(numbered.where(F.col("_bad") == 1), ["check_id"], order, F.col("run_start"),
+                          out="_fpos")
+    streaks = (failing.groupBy("check_id", (F.col("_pos") - F.col("_fpos")).alias("_streak"))
+               .agg(F.count(F.lit(1)).alias("_len"), F.max("_pos").alias("_end")))
+    last = numbered.groupBy("check_id").agg(F.max("_pos").alias("_last"))
+    per_check = streaks.join(last, "check_id").groupBy("check_id").agg(
+        F.max("_len").alias("longest_streak"),
+        F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len"))).alias("current_streak"))
+    return per_check.select("check_id", F.col("longest_streak").cast("int"),
+                            F.coalesce(F.col("current_streak"), F.lit(0)).cast("int").alias("current_streak"))
 
 
 def _utc_day(ms_col):

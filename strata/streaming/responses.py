@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.json import body_outcome
@@ -29,8 +29,9 @@ def classify(responses: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _merge(rows: DataFrame) -> DataFrame:
     one = rows.dropDuplicates(["response_id"])
-    latest = F.max(F.struct("attempt", "response_id")).over(Window.partitionBy("request_id"))
-    return one.withColumn("final", F.struct("attempt", "response_id") == latest)
+    latest = one.groupBy("request_id").agg(F.max(F.struct("attempt", "response_id")).alias("_latest"))
+    return (one.join(latest, "request_id")
+            .withColumn("final", F.struct("attempt", "response_id") == F.col("_latest")).drop("_latest"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, requests: DataFrame, out_dir: str) -> None:
