@@ -173,14 +173,6 @@ def scalar_equal(a, b, ka: Column | None = None, kb: Column | None = None) -> Co
             .otherwise(F.to_json(a) == F.to_json(b)))
 
 
-def key_path(keys: list[str]) -> str:
-    """A Variant path selecting nested object keys, quoted so any key text works."""
-    parts = []
-    for k in keys:
-        parts.append("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']")
-    return "$" + "".join(parts)
-
-
 def json_attribute(v, dotted: str) -> Column:
     """Look up a dotted key path through objects only.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import trim_ws, utc_date
-from strata.operators.skew import row_numbers, salted_join, salted_left_join
+from strata.operators.skew import row_numbers, salted_left_join
 from strata.operators.temporal import (CURRENT, HISTORY, as_instant, as_of_join, earliest_per_key,
                                        latest_per_key, revision_rank, revisions, snapshot_as_of)
 from strata.sources.tables import SCHEMAS, Tables, read_table
@@ -30,15 +30,6 @@ def _facts(tb: Tables) -> DataFrame:
     return revisions(tb.well_production_records, tb.well_production_records_history)
 
 
-def _visible_to(probe_time: str):
-    """Join condition: a fact revision ``f`` is visible at probe ``p``'s time."""
-    def cond(f, p):
-        at = p[probe_time]
-        return (f["sys_from"] <= at) & ((f["source"] == F.lit(CURRENT))
-                                        | (f["sys_to"].isNotNull() & (f["sys_to"] >= at)))
-    return cond
-
-
 def version_visible_facts(spark: SparkSession, root: str) -> DataFrame:
     """Each past version of each live well paired with the production rows
     visible at the version's start; a version with none keeps one empty row."""

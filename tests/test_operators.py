@@ -94,3 +94,12 @@ def test_column_functions_work_on_streams(spark, tmp_path):
     q.stop()
     assert sorted(tuple(r) for r in spark.sql("SELECT * FROM strata_stream_fn").collect()) == \
         [("malformed", 0), ("missing", 1), ("valid", 1)]
+
+
+def test_page_field_lookup(spark):
+    # Made-up page markup for the test.
+    html = "<dl><dt>Well Name</dt> <dd> A &amp; B </dd><dt>Spud Date</dt><dt>Well Name</dt><dd>later</dd></dl>"
+    df = spark.createDataFrame([(html,)], "h string").select(H.label_values("h").alias("p"))
+    got = df.select(H.field_value("p", "Well Name"), H.has_field("p", "Spud Date"), H.field_value("p", "Spud Date"),
+                    H.has_field("p", "Completion Date")).collect()[0]
+    assert tuple(got) == ("A & B", True, None, False)
