@@ -90,27 +90,38 @@ def check_field(spark: SparkSession, root: str, field: str = "status") -> DataFr
     """Strict equality of one top-level field of the final response with the expected document.
 
     Values are equal when they have the same JSON type and value, compared
-    recursively (numbers by value): the two values have no difference in
-    either direction.
+    recursively (numbers by value): walking expected against actual and
+    actual against expected finds no difference. Both walks and a summary
+    row per request come out of one ``explode``, so the requests are read,
+    joined and parsed once.
     """
     tb = Tables(spark, root)
     x = _final_checks_base(tb)
     key = F.lit(field)
     scoped = x.where((J.kind("_exp") == J.OBJECT) & F.map_contains_key(J.as_map("_exp"), key))
-    act_obj = J.kind("_act") == J.OBJECT
-    base = scoped.select("request_id", "_has", act_obj.alias("_obj"),
-                         F.element_at(J.as_map("_exp"), key).alias("_e"),
-                         F.when(act_obj, F.try_element_at(J.as_map("_act"), key)).alias("_a"))
-    levels = _levels(tb)
-    both = base.where(F.col("_has") & F.col("_obj") & F.col("_a").isNotNull())
-    there = D.diff_variants(both, ["request_id"], "_e", "_a", levels).select("request_id")
-    back = D.diff_variants(both, ["request_id"], "_a", "_e", levels).select("request_id")
-    unequal = there.unionByName(back).distinct().withColumn("_diff", F.lit(True))
-    out = base.join(unequal, "request_id", "left")
-    status = (F.when(~F.col("_has") | ~F.coalesce(F.col("_obj"), F.lit(False)), "broken")
-              .when(F.col("_a").isNull(), "failed")
-              .when(F.col("_diff").isNull(), "passed").otherwise("failed"))
-    return out.select("request_id", status.alias("status"))
+    act_obj = F.coalesce(J.kind("_act") == J.OBJECT, F.lit(False))
+    e = F.element_at(J.as_map("_exp"), key)
+    a = F.when(act_obj, F.try_element_at(J.as_map("_act"), key))
+    comparable = F.col("_has") & act_obj & a.isNotNull()
+    null_v = F.lit(None).cast("variant")
+    seeded = scoped.select(
+        "request_id", F.col("_has").alias("has"), act_obj.alias("obj"), a.isNotNull().alias("present"),
+        F.explode(F.array(
+            J.record(summary=F.lit(False), x=F.when(comparable, e), y=F.when(comparable, a),
+                     kind=F.when(~comparable, F.lit("skip"))),
+            J.record(summary=F.lit(False), x=F.when(comparable, a), y=F.when(comparable, e),
+                     kind=F.when(~comparable, F.lit("skip"))),
+            J.record(summary=F.lit(True), x=null_v, y=null_v, kind=F.lit("summary")))).alias("_s"))
+    seeded = seeded.select("request_id", "has", "obj", "present", F.col("_s.summary").alias("_summary"),
+                           F.col("_s.x").alias("_x"), F.col("_s.y").alias("_y"), F.col("_s.kind").alias("_k"))
+    keys = ["request_id", "has", "obj", "present", "_summary"]
+    walked = D.diff_variants(seeded, keys, "_x", "_y", _levels(tb), kind=F.col("_k"))
+    counted = walked.groupBy("request_id", "has", "obj", "present").agg(
+        F.count(F.when(~F.col("_summary") & (F.col("kind") != "skip"), 1)).alias("_diffs"))
+    status = (F.when(~F.col("has") | ~F.col("obj"), "broken")
+              .when(~F.col("present"), "failed")
+              .when(F.col("_diffs") == 0, "passed").otherwise("failed"))
+    return counted.select("request_id", status.alias("status"))
 
 
 def check_message(spark: SparkSession, root: str) -> DataFrame:
