@@ -28,24 +28,29 @@ MAX_SCHEMAS = 1_000
 PERCENTILE_ACCURACY = 10_000
 
 
-def final_responses(responses: DataFrame) -> DataFrame:
-    """One row per request: its final logged attempt and the number of distinct attempts."""
-    chosen = F.max(F.struct("attempt", "response_id", "status_code", "received_at", "body", "error",
-                            "elapsed_ms"))
+RESPONSE_FIELDS = ("status_code", "received_at", "body", "error", "elapsed_ms")
+
+
+def final_responses(responses: DataFrame, keep=RESPONSE_FIELDS) -> DataFrame:
+    """One row per request: its final logged attempt and the number of distinct attempts.
+
+    Only the ``keep`` fields ride in the aggregate, so a job that needs the
+    status code alone never shuffles response bodies.
+    """
+    chosen = F.max(F.struct("attempt", "response_id", *keep))
     agg = responses.groupBy("request_id").agg(chosen.alias("_f"),
                                               F.size(F.collect_set("attempt")).cast("long").alias("attempts"))
-    return agg.select("request_id", "_f.response_id", "_f.attempt", "attempts", "_f.status_code",
-                      "_f.received_at", "_f.body", "_f.error", "_f.elapsed_ms")
+    return agg.select("request_id", "_f.response_id", "_f.attempt", "attempts", *[f"_f.{c}" for c in keep])
 
 
 def latest_response_per_request(spark: SparkSession, root: str) -> DataFrame:
     """The final logged attempt of each API request."""
-    return final_responses(Tables(spark, root).api_responses).select(
+    return final_responses(Tables(spark, root).api_responses, keep=("status_code", "received_at")).select(
         "request_id", "response_id", "attempt", "attempts", "status_code", "received_at")
 
 
-def _with_final(tb: Tables) -> DataFrame:
-    return tb.api_requests.join(final_responses(tb.api_responses), "request_id", "left")
+def _with_final(tb: Tables, keep=RESPONSE_FIELDS) -> DataFrame:
+    return tb.api_requests.join(final_responses(tb.api_responses, keep), "request_id", "left")
 
 
 def parse_response_bodies(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -67,7 +72,7 @@ def parse_response_bodies(spark: SparkSession, root: str, quarantine_dir: str |
 
 
 def _final_checks_base(tb: Tables) -> DataFrame:
-    x = _with_final(tb)
+    x = _with_final(tb, keep=("status_code", "body"))
     return x.select("*", J.parse_strict(F.col("expected_body")).alias("_exp"),
                     J.parse_strict(F.col("body")).alias("_act"),
                     F.col("response_id").isNotNull().alias("_has"))
@@ -75,7 +80,7 @@ def _final_checks_base(tb: Tables) -> DataFrame:
 
 def check_status_code(spark: SparkSession, root: str) -> DataFrame:
     """Does each request's final response carry the expected status code?"""
-    x = _with_final(Tables(spark, root))
+    x = _with_final(Tables(spark, root), keep=("status_code",))
     status = (F.when(F.col("response_id").isNull(), "broken")
               .when(F.col("status_code") == F.col("expected_status"), "passed").otherwise("failed"))
     return x.select("request_id", status.alias("status"), F.col("expected_status").alias("expected"),
@@ -217,7 +222,7 @@ def check_required_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _diffs(tb: Tables) -> DataFrame:
-    pairs = _with_final(tb).select("request_id", "endpoint", "expected_body", "body",
+    pairs = _with_final(tb, keep=("body",)).select("request_id", "endpoint", "expected_body", "body",
                                    F.col("response_id").isNotNull().alias("_has"))
     return D.json_diff(pairs, ["request_id", "endpoint"], "expected_body", "body", "_has",
                        levels=_levels(tb))
@@ -360,7 +365,7 @@ def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def response_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate latency percentiles of final responses per endpoint."""
-    x = _with_final(Tables(spark, root)).where(F.col("response_id").isNotNull())
+    x = _with_final(Tables(spark, root), keep=("elapsed_ms",)).where(F.col("response_id").isNotNull())
     q = F.percentile_approx("elapsed_ms", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return x.groupBy("endpoint").agg(F.count(F.lit(1)).alias("responses"), q.alias("_q")).select(
         "endpoint", "responses", *[F.col("_q")[i].cast("long").alias(n)

@@ -4,6 +4,7 @@ residual, and no Python runs inside the JVM jobs."""
 import pytest
 
 from strata.plans import api, pages, production, reports, wells
+from strata.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -42,6 +43,6 @@ def test_no_python_in_jvm_jobs(spark, small_root, job):
 
 
 def test_json_diff_walk_adds_no_shuffle(spark, small_root):
-    base = _plan(api._with_final(__import__("strata.sources.tables", fromlist=["Tables"]).Tables(spark, small_root)))
+    base = _plan(api._with_final(Tables(spark, small_root), keep=("body",)))
     walked = _plan(api.json_diff(spark, small_root))
     assert walked.count("Exchange") == base.count("Exchange")
