@@ -56,10 +56,12 @@ def _with_final(tb: Tables, keep=RESPONSE_FIELDS) -> DataFrame:
 def parse_response_bodies(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Classify each logged body as valid, malformed, empty or missing and describe its root.
 
-    With ``quarantine_dir`` the malformed, empty and missing bodies are also
+    Copies of a response are exact, so each row is classified first and the
+    narrow results are de-duplicated: bodies never cross a shuffle. With
+    ``quarantine_dir`` the malformed, empty and missing bodies are also
     written there (overwriting an earlier run).
     """
-    r = Tables(spark, root).api_responses.dropDuplicates(["response_id"])
+    r = Tables(spark, root).api_responses
     v = J.parse_strict(F.col("body"))
     out = r.select("response_id", "request_id", "body", J.body_outcome("body").alias("outcome"), v.alias("_v"))
     out = out.select("response_id", "request_id", "body", "outcome",
@@ -67,8 +69,8 @@ def parse_response_bodies(spark: SparkSession, root: str, quarantine_dir: str |
                      F.when(J.kind("_v") == J.OBJECT, F.size(J.as_map("_v"))).cast("int").alias("top_keys"))
     if quarantine_dir is not None:
         (out.where(F.col("outcome") != "valid").select("response_id", "request_id", "outcome", "body")
-         .write.mode("overwrite").parquet(quarantine_dir))
-    return out.drop("body")
+         .dropDuplicates(["response_id"]).write.mode("overwrite").parquet(quarantine_dir))
+    return out.drop("body").dropDuplicates(["response_id"])
 
 
 def _final_checks_base(tb: Tables) -> DataFrame:
@@ -325,19 +327,21 @@ def bracket_reporter(priority: Column, detail: Column, path: Column) -> Column:
 
 def json_attribute(spark: SparkSession, root: str, path: str = "original.amount") -> DataFrame:
     """One dotted attribute of every valid body, telling an absent key from a JSON null."""
-    r = Tables(spark, root).api_responses.dropDuplicates(["response_id"])
+    r = Tables(spark, root).api_responses
     v = J.parse_strict(F.col("body"))
     a = J.json_attribute(v, path)
-    return r.where(v.isNotNull()).select("response_id", a["present"].alias("present"),
-                                         a["is_null"].alias("is_null"), a["value"].alias("value"))
+    out = r.where(v.isNotNull()).select("response_id", a["present"].alias("present"),
+                                        a["is_null"].alias("is_null"), a["value"].alias("value"))
+    return out.dropDuplicates(["response_id"])
 
 
 def json_pluck(spark: SparkSession, root: str, array_key: str = "beneficiaries",
                item_key: str = "name") -> DataFrame:
     """One key's values from each object of an array in every valid body."""
-    r = Tables(spark, root).api_responses.dropDuplicates(["response_id"])
+    r = Tables(spark, root).api_responses
     values = J.json_pluck(J.parse_strict(F.col("body")), array_key, item_key)
-    return r.select("response_id", values.alias("values")).where(F.col("values").isNotNull())
+    out = r.select("response_id", values.alias("values")).where(F.col("values").isNotNull())
+    return out.dropDuplicates(["response_id"])
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:

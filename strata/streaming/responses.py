@@ -20,9 +20,11 @@ from strata.streaming.store import read_live, replace_buckets
 
 
 def classify(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    r = responses.dropDuplicates(["response_id"])
+    # Copies are exact: classify first, then drop copies of the narrow rows.
+    r = responses.select("response_id", "request_id", "attempt", "status_code",
+                         body_outcome("body").alias("outcome")).dropDuplicates(["response_id"])
     joined = r.join(requests.select("request_id", "expected_status"), "request_id", "inner")
-    return joined.select("response_id", "request_id", "attempt", body_outcome("body").alias("outcome"),
+    return joined.select("response_id", "request_id", "attempt", "outcome",
                          F.coalesce(F.col("status_code") == F.col("expected_status"), F.lit(False))
                          .alias("status_ok"), F.lit(False).alias("final"))
 
