@@ -20,7 +20,7 @@ from strata.functions.urls import request_url
 from strata.operators import diff as D
 from strata.operators.priority import (PriorityRule, Reporter, assign_priority as _assign,
                                        assign_priority_with, standard_reporter, word_differences)
-from strata.operators.schema import UnsupportedSchema, compile_schema, required_keys
+from strata.operators.schema import UnsupportedSchema, compile_schema_cached, required_keys
 from strata.sources.tables import Tables
 
 # Largest schema table compiled into one validation expression.
@@ -178,7 +178,7 @@ def schema_errors(schema_name: Column, doc: Column, schemas: dict) -> tuple[Colu
         if schema is None:
             continue
         try:
-            compiled = compile_schema(schema, doc)
+            compiled = compile_schema_cached(schema, doc)
         except UnsupportedSchema:
             continue
         usable.append(name)
