@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import exact_dedup, language_id, packing, secret_scan
+from strata.llm import exact_dedup, jaccard_join, language_id, packing, secret_scan
 from strata.llm.storage import stored
 
 STAGES = [
     ("language identification", language_id.keep_known_languages),
     ("exact deduplication", exact_dedup.drop_copies),
+    ("near copies", jaccard_join.drop_near_copies),
     ("secret scan", secret_scan.redact_documents),
     ("packing", packing.pack_documents),
 ]
