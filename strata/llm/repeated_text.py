@@ -111,8 +111,12 @@ def _chosen(docs: DataFrame, found: np.ndarray, inside: bool = True) -> DataFram
     return docs.select("doc_id", "text", id_slot().alias("slot")).mapInArrow(choose, "doc_id bigint, text string")
 
 
-def _repeated_strings(docs: DataFrame, partly: DataFrame) -> DataFrame:
-    """(doc_id, at): starts of strings through the triggers in ``partly`` that have been seen before."""
+def _repeated_strings(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """(doc_id, at): starts of strings that have been seen before, but not in a phrase that has been seen whole.
+
+    A string's own trigger is the smallest it holds. Its first occurrence and
+    its repeats all have that one, so only strings that it leads are sorted.
+    """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,12 +124,20 @@ def _repeated_strings(docs: DataFrame, partly: DataFrame) -> DataFrame:
             offset = 0
             for rows, data, starts in text_slices(batch, "text"):
                 sums = prefix_hashes(data)
+                hashes = gram_hashes(sums, TRIGGER)
                 for doc in range(rows.num_rows):
-                    at, size = np.asarray(places[offset + doc].as_py()), int(starts[doc + 1] - starts[doc])
-                    near = np.zeros(size + 2, np.int64)
-                    np.add.at(near, np.maximum(at - REACH, 0), 1)
-                    np.add.at(near, at + 1, -1)
-                    begins = np.flatnonzero(np.cumsum(near)[: size - LENGTH + 1] > 0)
+                    first, end, found = int(starts[doc]), int(starts[doc + 1]), places[offset + doc].values
+                    if end - first < LENGTH:
+                        continue
+                    at, whole = (found.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+                    own = hashes[first : end - TRIGGER + 1]
+                    partly = np.full(len(own), np.iinfo(np.uint64).max)
+                    partly[at[~whole]] = own[at[~whole]]
+                    gone = np.zeros(len(own) + 1, np.int64)
+                    np.add.at(gone, np.maximum(at[whole] - REACH, 0), 1)
+                    np.add.at(gone, at[whole] + 1, -1)
+                    leads = _smallest(partly, REACH + 1, np.minimum) == _smallest(own, REACH + 1, np.minimum)
+                    begins = np.flatnonzero(leads & (np.cumsum(gone)[: len(leads)] == 0))
                     hashes = range_hashes(sums, begins + starts[doc], begins + starts[doc] + LENGTH)
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.repeat(rows.column("doc_id")[doc], len(begins)), pa.array(begins.astype(np.int32))], ["string", "doc_id", "at"])
                 offset += rows.num_rows
@@ -139,7 +151,8 @@ def _repeated_strings(docs: DataFrame, partly: DataFrame) -> DataFrame:
                 last = string[-1]
                 yield batch.filter(pa.array(again)).select(["doc_id", "at"])
 
-    places = partly.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    partly = repeats.where("not whole")
+    places = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "whole")).alias("places"), F.bool_and("whole").alias("all")).where("not all").drop("all")
     found = _chosen(docs, id_filter(partly)).dropDuplicates(["doc_id"]).join(places, "doc_id").mapInArrow(strings, "string bigint, doc_id bigint, at int")
     return found.repartition("string").sortWithinPartitions("string", "doc_id", "at").mapInArrow(seen, "doc_id bigint, at int")
 
@@ -153,7 +166,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     repeats = stored(_repeats(_phrases(docs.where("doc_id is not null"))), "repeated-phrases")
-    strings = _repeated_strings(docs, repeats.where("not whole"))
+    strings = _repeated_strings(docs, repeats)
     begins = repeats.where("whole").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("low"), F.col("at").alias("high")).union(strings.select("doc_id", "at", "at"))
     ranges = stored(begins.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges")).select("doc_id", "ranges.low", "ranges.high"), "repeated-ranges")
 
