@@ -138,8 +138,8 @@ def _repeated_strings(docs: DataFrame, repeats: DataFrame) -> DataFrame:
                     np.add.at(gone, at[whole] + 1, -1)
                     leads = _smallest(partly, REACH + 1, np.minimum) == _smallest(own, REACH + 1, np.minimum)
                     begins = np.flatnonzero(leads & (np.cumsum(gone)[: len(leads)] == 0))
-                    hashes = range_hashes(sums, begins + starts[doc], begins + starts[doc] + LENGTH)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.repeat(rows.column("doc_id")[doc], len(begins)), pa.array(begins.astype(np.int32))], ["string", "doc_id", "at"])
+                    found = range_hashes(sums, begins + starts[doc], begins + starts[doc] + LENGTH)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.repeat(rows.column("doc_id")[doc], len(begins)), pa.array(begins.astype(np.int32))], ["string", "doc_id", "at"])
                 offset += rows.num_rows
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
