@@ -36,7 +36,7 @@ GRID = 16
 SHARD_DOCS = 512
 K1, B = 1.2, 0.75
 _MARKS = punctuation.replace("'", "")
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 300_000
 _PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
