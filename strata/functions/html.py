@@ -10,6 +10,8 @@ do not run scripts or work out what a browser would show.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +21,8 @@ _NOISE = (r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
           r"|<style\b[^>]*>.*?(?:</style\s*>|$)")
 _WS_EDGES = r"^\s+|\s+$"
 
-# Named character references decoded in page text: the markup-significant
-# ones and the punctuation that pages commonly write as entities.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "ndash": "–", "mdash": "—", "hellip": "…", "copy": "©", "reg": "®",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”",
-}
+# All named character references of HTML, as name\u0001value pairs.
+_NAMED = "\u0002".join(f"{name}\u0001{value}" for name, value in html5.items() if name.endswith(";"))
 
 
 def _c(c) -> Column:
@@ -38,18 +35,16 @@ def visible_markup(html) -> Column:
 
 
 def decode_entities(text) -> Column:
-    """Decode numeric (``&#233;``, ``&#xE9;``) and common named character references."""
-    tokens = F.regexp_extract_all(_c(text), F.lit(r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z]+;|[^&]+|&)"), 1)
+    """Decode numeric (``&#233;``, ``&#xE9;``) and named character references."""
+    tokens = F.regexp_extract_all(_c(text), F.lit(r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&)"), 1)
 
     def one(tok):
         dec = F.regexp_extract(tok, r"^&#([0-9]+);$", 1)
         hexa = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]+);$", 1)
         code = F.when(dec != "", F.conv(dec, 10, 16)).when(hexa != "", F.upper(hexa))
         as_char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        named = F.regexp_extract(tok, r"^&([a-zA-Z]+);$", 1)
-        named_value = F.lit(None).cast("string")
-        for name, value in NAMED_ENTITIES.items():
-            named_value = F.when(named == name, F.lit(value)).otherwise(named_value)
+        named = F.regexp_extract(tok, r"^&([a-zA-Z][a-zA-Z0-9]*;)$", 1)
+        named_value = F.when(named != "", F.try_element_at(F.str_to_map(F.lit(_NAMED), F.lit("\u0002"), F.lit("\u0001")), named))
         return F.coalesce(F.when(code.isNotNull(), as_char), named_value, tok)
 
     decoded = F.array_join(F.transform(tokens, one), "")
@@ -106,7 +101,7 @@ def has_field(pairs, label: str) -> Column:
     return F.exists(pairs, lambda x: x["label"] == F.lit(label))
 
 
-_CLASS_HAS = r"""\bclass\s*=\s*(?:"[^"]*{0}[^"]*"|'[^']*{0}[^']*'|[^\s>]*{0}[^\s>]*)"""
+_CLASS_HAS = r"""\sclass\s*=\s*(?:"[^"]*{0}[^"]*"|'[^']*{0}[^']*'|[^\s>]*{0}[^\s>]*)"""
 
 
 def version_list_items(markup) -> Column:
@@ -131,7 +126,7 @@ def selected_version(markup) -> Column:
 
 def link_targets(markup) -> Column:
     """``href`` values of the ``a`` elements, in page order."""
-    pat = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+    pat = r"""(?is)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
     m = _c(markup)
     dq = F.regexp_extract_all(m, F.lit(pat), 1)
     sq = F.regexp_extract_all(m, F.lit(pat), 2)
@@ -143,7 +138,7 @@ def link_targets(markup) -> Column:
 def version_number(text) -> Column:
     """The integer after ``Version `` in a label, or NULL."""
     n = F.regexp_extract(_c(text), r"Version\s+([0-9]+)", 1)
-    return F.when(n != "", n.cast("int"))
+    return F.when(n != "", n.try_cast("int"))
 
 
 def split_version_label(text) -> Column:

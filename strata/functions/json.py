@@ -148,12 +148,21 @@ def render(v, k: Column | None = None) -> Column:
     return F.when(k == STRING, as_string(v)).otherwise(F.to_json(v))
 
 
+def _digits(number) -> Column:
+    """A printed number as sign, digits without outer zeros, and the exponent of the last digit."""
+    def part(group):
+        return F.regexp_extract(number, r"^(-?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", group)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    exponent = F.coalesce(part(4).try_cast("int"), F.lit(0)) - F.length(part(3)) + F.length(digits) - F.length(short)
+    return F.when(short == "", F.struct(F.lit("").alias("s"), F.lit("").alias("d"), F.lit(0).alias("e"))).otherwise(
+        F.struct(part(1).alias("s"), short.alias("d"), exponent.alias("e")))
+
+
 def number_equal(a, b) -> Column:
-    """Numeric equality by value (``1 = 1.0``): exact decimals where both fit, doubles beyond."""
-    a, b = _c(a), _c(b)
-    dec = "decimal(38,18)"
-    return F.coalesce(F.try_variant_get(a, "$", dec) == F.try_variant_get(b, "$", dec),
-                      F.try_variant_get(a, "$", "double") == F.try_variant_get(b, "$", "double"))
+    """Numeric equality by value (``1 = 1.0``), with all the digits that a Variant keeps."""
+    a, b = F.to_json(_c(a)), F.to_json(_c(b))
+    return (a == b) | (_digits(a) == _digits(b))
 
 
 def scalar_equal(a, b, ka: Column | None = None, kb: Column | None = None) -> Column:

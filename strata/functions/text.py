@@ -64,13 +64,18 @@ def empty_placeholder(c, kind: str = "string") -> Column:
 
 
 def as_utc(ts) -> Column:
-    """Shift a timestamp so that session-zone formatting shows its UTC wall time."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+    """A timestamp's UTC wall time, without a zone: no session zone can move it or skip it."""
+    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def format_utc_minutes(ts) -> Column:
     """``MM/dd/yyyy hh:mm AM`` in UTC, 12-hour clock, seconds dropped."""
-    return F.date_format(as_utc(ts), "MM/dd/yyyy hh:mm a")
+    at = as_utc(ts)
+    text, hour = at.cast("string"), F.hour(at)
+    clock = F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, "0")
+    return F.concat(F.substring(text, 6, 2), F.lit("/"), F.substring(text, 9, 2), F.lit("/"), F.substring(text, 1, 4), F.lit(" "),
+                    clock, F.substring(text, 14, 3), F.when(hour < 12, " AM").otherwise(" PM"))
 
 
 def utc_date(ts) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,7 +181,7 @@ def store_check_results(spark: SparkSession, root: str, out_dir: str | None = No
     committed when the job commits), so ingesting the same run again, or
     after an interrupted attempt, never leaves its rows twice.
     """
-    path = out_dir or scratch_path(spark, "check_results_store")
+    path = out_dir or scratch_path(spark, f"check_results_store-{sha256(root.encode()).hexdigest()[:16]}")
     execs = Tables(spark, root).check_results.distinct().withColumn(
         "duration_ms", F.col("stop_ms") - F.col("start_ms"))
     (execs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

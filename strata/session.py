@@ -20,7 +20,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "strata",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults.
 
     On a cluster, pass the cluster's master and leave ``spark.checkpoint.dir``
@@ -28,7 +28,8 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

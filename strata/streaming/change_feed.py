@@ -37,7 +37,7 @@ def run(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
         max_files_per_trigger: int | None = None) -> None:
     """Stream both production tables' files from ``source_dir`` into ``target``."""
     cur = (table_stream(spark, source_dir, "well_production_records", max_files_per_trigger,
-                        "well_production_records.parquet")
+                        "well_production_records{,[!_]*,_[!h]*}.parquet")
            .withColumn("source", F.lit(CURRENT)))
     hist = (table_stream(spark, source_dir, "well_production_records_history", max_files_per_trigger,
                          "well_production_records_history*.parquet")

@@ -104,31 +104,30 @@ def scalar_equal(a, b):
     return a == b if ka in ("string", "boolean", "null") else compact(a) == compact(b)
 
 
-def diff(e, a, path=""):
-    """Rows (path, kind, expected, actual, leaf) walking the expected document."""
-    out = []
-    ke, ka = kind(e), kind(a)
-    if ke == "object" and ka == "object":
-        for key, ev in e.items():
-            p = key if path == "" else f"{path}.{key}"
-            if key not in a:
-                out.append((p, "missing_key", render(ev), None, key))
-            else:
-                out.extend(_with_leaf(diff(ev, a[key], p), key))
-    elif ke == "array" and ka == "array":
-        for i, ev in enumerate(e):
-            p = f"{path}[{i}]"
-            if i >= len(a):
-                out.append((p, "missing_index", render(ev), None, str(i)))
-            else:
-                out.extend(_with_leaf(diff(ev, a[i], p), str(i)))
-    elif not scalar_equal(e, a):
-        out.append((path, "value_mismatch", render(e), render(a), None))
-    return out
-
-
-def _with_leaf(rows, leaf):
-    return [(p, k, e, a, leaf if lf is None else lf) for p, k, e, a, lf in rows]
+def nodes(value, steps=()):
+    """Every value in a document with the keys and indexes that lead to it, outer ones first."""
+    yield steps, value
+    inside = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    for step, child in inside:
+        yield from nodes(child, (*steps, step))
+
+
+def diff(expected, actual):
+    """Rows (path, kind, expected, actual, leaf): both documents laid out flat, then looked up place by place."""
+    there, rows, settled = dict(nodes(actual)), [], None
+    for steps, value in nodes(expected):
+        if settled is not None and steps[: len(settled)] == settled:
+            continue
+        path = "".join(f"[{s}]" if isinstance(s, int) else f".{s}" for s in steps)
+        path, leaf = path.removeprefix(".") if steps and isinstance(steps[0], str) else path, str(steps[-1]) if steps else None
+        if steps not in there:
+            rows.append((path, "missing_index" if isinstance(steps[-1], int) else "missing_key", render(value), None, leaf))
+        elif {kind(value), kind(there[steps])} in ({"object"}, {"array"}):
+            continue
+        elif not scalar_equal(value, there[steps]):
+            rows.append((path, "value_mismatch", render(value), render(there[steps]), leaf))
+        settled = steps
+    return rows
 
 
 def deep_equal(a, b):
