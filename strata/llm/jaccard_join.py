@@ -33,6 +33,7 @@ LARGE_BUCKET = 64
 LEAST_SHINGLES = 16
 SMALL = 64
 SPARE = 8
+MAP_BITS = 2048
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -72,6 +73,23 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + len(shingles)], np.uint64)).view(np.int64)[0])
 
 
+def bit_map(shingles: np.ndarray) -> bytes:
+    """``MAP_BITS`` bits, of which each shingle sets one."""
+    bits = np.zeros(MAP_BITS, bool)
+    bits[shingles & np.uint64(MAP_BITS - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(maps: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which pairs of sets can be similar, by the rows of their bit maps. Never false for a similar pair.
+
+    A bit that only one set has stands for at least one shingle that the other lacks.
+    """
+    (a, b), (size_a, size_b) = maps, sizes
+    most = np.minimum(size_a - np.bitwise_count(a & ~b).sum(1, dtype=np.int64), size_b - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+    return 100 * most >= PERCENT * (size_a + size_b - most)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, node) for every row; rows with equal sets share a node, empty sets have none."""
 
@@ -129,7 +147,7 @@ def _without_chance_meetings(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
-    """(node, text) of one document for each node in a bucket.
+    """(node, text, shingles, bits) of one document for each node in a bucket: its text, the size of its set and the set's bit map.
 
     Most other texts are left out before the shuffle by a bit map of fixed size;
     what it lets through by chance is harmless.
@@ -141,15 +159,30 @@ def _texts(docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(in_filter(wanted, batch.column("slot").to_numpy())))
             for rows, data, starts in text_slices(batch, "text"):
-                nodes = [_fingerprint(found) if len(found) else None for found in shingle_sets(data, starts, WORDS)]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), rows.column("text")], ["node", "text"])
+                sets = [(_fingerprint(found), len(found), bit_map(found)) if len(found) else (None, 0, b"") for found in shingle_sets(data, starts, WORDS)]
+                nodes, sizes, maps = zip(*sets, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), rows.column("text"), pa.array(sizes, pa.int64()), pa.array(maps, pa.binary())], ["node", "text", "shingles", "bits"])
 
-    found = docs.select("text", id_slot().alias("slot")).mapInArrow(select, "node bigint, text string")
-    return found.where("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+    found = docs.select("text", id_slot().alias("slot")).mapInArrow(select, "node bigint, text string, shingles bigint, bits binary")
+    return found.where("node is not null").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text", "shingles", "bits")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have enough in common, counted in full."""
+    """The pairs (a, b) whose sets have enough in common, counted in full.
+
+    Bit maps, which are much shorter than texts, rule out most others first.
+    """
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in ("a", "b")))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = tuple(np.frombuffer(b"".join(batch.column(f"bits_{side}").to_pylist()), np.uint64).reshape(-1, MAP_BITS // 64) for side in ("a", "b"))
+            sizes = tuple(batch.column(f"shingles_{side}").to_numpy() for side in ("a", "b"))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(maps, sizes)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +193,8 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similar = [100 * n >= PERCENT * (len(a) + len(b) - n) for n, a, b in zip(common, *sides, strict=True)]
                 yield rows.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    both = pairs.join(texts.withColumnsRenamed({"node": "a", "text": "text_a"}), "a").join(texts.withColumnsRenamed({"node": "b", "text": "text_b"}), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+    left = with_both(pairs, "shingles", "bits").mapInArrow(possible, "a bigint, b bigint")
+    return with_both(left, "text").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _names(labels: DataFrame) -> list[DataFrame]:
