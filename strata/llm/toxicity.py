@@ -73,21 +73,26 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, rate: float = 0.5,
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(1 << BUCKET_BITS), bias)
-    docs, buckets, values, first = [], [], [], 0
+    # Texts stay in slices, so that temporary arrays are as small as one.
+    parts, first = [], 0
+    used, bad = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     for rows, data, starts in text_slices(pa.record_batch({"text": texts}), "text"):
         found = list(grams(data, starts))
         keys = np.concatenate([((np.searchsorted(starts, at, "right") - 1) << BUCKET_BITS) + bucket for at, bucket in found] or [np.empty(0, np.int64)])
         keys, counts = np.unique(keys, return_counts=True)
-        doc = keys >> BUCKET_BITS
-        docs.append(doc + first)
-        buckets.append(keys & ((1 << BUCKET_BITS) - 1))
-        values.append(SCALE * counts / np.bincount(doc, counts, rows.num_rows)[doc])
-        first += rows.num_rows
-    docs, buckets, values = np.concatenate(docs), np.concatenate(buckets), np.concatenate(values).astype(np.float32)
-    common = np.bincount(buckets, minlength=1 << BUCKET_BITS)[buckets] >= LEAST_TEXTS
-    docs, buckets, values = docs[common], buckets[common], values[common]
+        docs, buckets = keys >> BUCKET_BITS, keys & ((1 << BUCKET_BITS) - 1)
+        values = SCALE * counts / np.bincount(docs, counts, rows.num_rows)[docs]
+        span = slice(first, first + rows.num_rows)
+        used += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+        bad += np.bincount(buckets, toxic[span][docs], 1 << BUCKET_BITS)
+        parts.append((span, docs.astype(np.int16), buckets.astype(np.int32), values.astype(np.float32)))
+        first = span.stop
+    common = used >= LEAST_TEXTS
+    used, bad = used * common, bad * common
+    for k, (span, *columns) in enumerate(parts):
+        keep = common[columns[1]]
+        parts[k] = (span, *(column[keep] for column in columns))
     # Vectors start from how far each n-gram's texts are from the usual share of toxic ones, where that is no chance.
-    used, bad = np.bincount(buckets, minlength=1 << BUCKET_BITS), np.bincount(buckets, toxic[docs], 1 << BUCKET_BITS)
     surprise = (bad - used * share) / np.sqrt(used * share * (1 - share) + 1)
     known = np.log((bad + PRIOR_TEXTS * share) / (used + PRIOR_TEXTS) / share) * (np.abs(surprise) > LEAST_SURPRISE)
     random = np.random.default_rng(seed)
@@ -96,7 +101,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, rate: float = 0.5,
     biases = np.array([-bias / 2, bias / 2])
     target = np.eye(2)[toxic]
     for _ in range(rounds):
-        means = np.stack([np.bincount(docs, values * vectors[buckets, d], len(toxic)) for d in range(DIMENSIONS)], 1)
+        means = np.concatenate([np.stack([np.bincount(docs, values * vectors[buckets, d], span.stop - span.start) for d in range(DIMENSIONS)], 1) for span, docs, buckets, values in parts])
         for _ in range(SOFTMAX_STEPS):
             logits = means @ softmax + biases
             chances = np.exp(logits - logits.max(1, keepdims=True))
@@ -104,7 +109,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, rate: float = 0.5,
             softmax -= rate * means.T @ error
             biases -= rate * error.sum(0)
         back = (error @ softmax.T).astype(np.float32)
-        slopes = np.stack([np.bincount(buckets, values * back[docs, d], 1 << BUCKET_BITS) for d in range(DIMENSIONS)], 1)
+        slopes = np.zeros((1 << BUCKET_BITS, DIMENSIONS))
+        for span, docs, buckets, values in parts:
+            for d in range(DIMENSIONS):
+                slopes[:, d] += np.bincount(buckets, values * back[span][docs, d], 1 << BUCKET_BITS)
         vectors -= (vector_rate * slopes / max(np.abs(slopes).max(), 1e-12)).astype(np.float32)
     return Model(vectors @ (softmax[:, 1] - softmax[:, 0]), float(biases[1] - biases[0]))
 
