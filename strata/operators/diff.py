@@ -38,8 +38,9 @@ MALFORMED = "malformed"
 TOO_DEEP = "too_deep"
 
 def max_depth(df: DataFrame, text_col: str) -> int:
-    """Deepest nesting of the JSON texts in ``text_col`` (one small aggregate)."""
-    value = df.select(F.max(J.nesting_depth(text_col))).first()[0]
+    """Deepest nesting of the valid JSON texts in ``text_col`` (one small aggregate)."""
+    valid = J.parse_strict(F.col(text_col)).isNotNull()
+    value = df.select(F.max(F.when(valid, J.nesting_depth(text_col)))).first()[0]
     return int(value or 0)
 
 

@@ -19,6 +19,7 @@ from strata.functions.dates import parse_period_end as period_end_of
 from strata.functions.urls import normalize_url as _normalize_url
 from strata.functions.urls import url_path_part
 from strata.plans import wells as W
+from strata.session import ensure_checkpoint_dir
 from strata.sources.results_store import append_check_results
 from strata.sources.tables import Tables
 
@@ -60,6 +61,22 @@ def _pages(spark, root) -> DataFrame:
     return read_pages(Tables(spark, root).page_snapshots)
 
 
+def _shown_wells(tb: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four well tables, reduced to the wells that stored pages show."""
+    return wells_of_pages(tb.page_snapshots, tb.wells, tb.wells_history, tb.well_production_records,
+                          tb.well_production_records_history)
+
+
+def wells_of_pages(snapshots: DataFrame, wells: DataFrame, wells_history: DataFrame, production: DataFrame,
+                   production_history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The given well tables without the wells that no page of ``snapshots`` shows."""
+    shown = snapshots.select(H.strip_ws("uwi").alias("uwi")).distinct()
+    wells = wells.join(shown, "uwi", "left_semi")
+    ids = wells.select(F.col("id").alias("well_id"))
+    return (wells, wells_history.join(shown, "uwi", "left_semi"), production.join(ids, "well_id", "left_semi"),
+            production_history.join(ids, "well_id", "left_semi"))
+
+
 def extract_page_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every label and value pair in the header list of each page."""
     p = _pages(spark, root)
@@ -121,7 +138,7 @@ def select_version(spark: SparkSession, root: str) -> DataFrame:
     """Match each page's requested version to the well's timeline by number."""
     p = _pages(spark, root).select("snapshot_id", "uwi", H.version_number("requested_version").alias("version_no"),
                                    "shown")
-    tl = W.version_timeline(spark, root).select("uwi", "version_no", "version_name")
+    tl = W.timeline_of(*_shown_wells(Tables(spark, root))).select("uwi", "version_no", "version_name")
     out = p.join(tl, ["uwi", "version_no"], "left")
     shown_no = H.version_number("shown")
     return out.select("snapshot_id", "version_no", F.col("version_name").isNotNull().alias("found"),
@@ -156,9 +173,8 @@ def _checks(pages: DataFrame, fields, expected_of) -> DataFrame:
 def header_field_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Six header fields of each page's selected version against the tables."""
     tb = Tables(spark, root)
-    return reconcile_header_fields(tb.page_snapshots, W.header_of(tb.wells, tb.well_production_records),
-                                   W.timeline_of(tb.wells, tb.wells_history, tb.well_production_records,
-                                                 tb.well_production_records_history))
+    tables = _shown_wells(tb)
+    return reconcile_header_fields(tb.page_snapshots, W.header_of(tables[0], tables[2]), W.timeline_of(*tables))
 
 
 def reconcile_header_fields(snapshots: DataFrame, header: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -202,14 +218,13 @@ def field_mismatch_rates(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("fail_share", F.when(denom > 0, F.col("failed") / denom))
 
 
-def _expected_lists(spark, root) -> DataFrame:
+def _expected_lists(timeline: DataFrame) -> DataFrame:
     """Per well: its timeline as ``(version_name, date_range)`` by version number descending.
 
     A well has one entry per recorded version, so each list is as long as
     that well's own history.
     """
-    tl = W.version_timeline(spark, root)
-    lists = tl.groupBy("uwi").agg(F.sort_array(F.collect_list(F.struct(
+    lists = timeline.groupBy("uwi").agg(F.sort_array(F.collect_list(F.struct(
         "version_no", "version_name", "date_range")), asc=False).alias("_l"))
     return lists.select("uwi", F.transform("_l", lambda x: F.struct(
         x["version_name"].alias("name"), x["date_range"].alias("range"))).alias("expected"))
@@ -218,9 +233,14 @@ def _expected_lists(spark, root) -> DataFrame:
 def version_list_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Does each page list exactly the expected versions, labels and ranges in order?"""
     tb = Tables(spark, root)
-    pages = _pages(spark, root).select("snapshot_id", "uwi", version_labels(F.col("options")).alias("actual"))
-    known = tb.wells.select("uwi", F.lit(True).alias("_known"))
-    x = pages.join(known, "uwi", "left").join(_expected_lists(spark, root), "uwi", "left")
+    return reconcile_version_lists(tb.page_snapshots, tb.wells, W.timeline_of(*_shown_wells(tb)))
+
+
+def reconcile_version_lists(snapshots: DataFrame, wells: DataFrame, timeline: DataFrame) -> DataFrame:
+    """:func:`version_list_reconciliation` for given snapshots, wells and timeline."""
+    pages = read_pages(snapshots).select("snapshot_id", "uwi", version_labels(F.col("options")).alias("actual"))
+    known = wells.select("uwi", F.lit(True).alias("_known"))
+    x = pages.join(known, "uwi", "left").join(_expected_lists(timeline), "uwi", "left")
     exp = F.coalesce(F.col("expected"), F.filter(F.col("actual"), lambda _: F.lit(False)))
     act = F.col("actual")
     n = F.greatest(F.size(exp), F.size(act))
@@ -239,10 +259,17 @@ def version_list_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def well_verification_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per requested well over its version lists and header fields."""
-    lists = version_list_reconciliation(spark, root)
-    fields = header_field_reconciliation(spark, root)
-    snaps = Tables(spark, root).page_snapshots.select("snapshot_id", H.strip_ws("uwi").alias("uwi"))
+    """One verdict per requested well over its version lists and header fields.
+
+    Both checks use the same timeline, which is computed once.
+    """
+    tb = Tables(spark, root)
+    tables = _shown_wells(tb)
+    ensure_checkpoint_dir(spark)
+    timeline = W.timeline_of(*tables).checkpoint()
+    lists = reconcile_version_lists(tb.page_snapshots, tables[0], timeline)
+    fields = reconcile_header_fields(tb.page_snapshots, W.header_of(tables[0], tables[2]), timeline)
+    snaps = tb.page_snapshots.select("snapshot_id", H.strip_ws("uwi").alias("uwi"))
     per_list = lists.groupBy("uwi").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("list_failed"),

@@ -1,16 +1,21 @@
-"""A stored table kept current by replacing whole buckets.
+"""A stored table kept current by replacing whole buckets, safe to stop at any moment.
 
 Rows live in a parquet dataset partitioned by ``bucket`` (a hash of the
-table's key). An update reads the buckets its rows fall in, merges, and
-overwrites exactly those partitions (dynamic partition overwrite, committed
-with the job). A bucket left without rows keeps one placeholder row with
-``_live`` false, so emptying a bucket also replaces it; readers see only
-live rows. Because merges are idempotent, replaying an update after a
-failure gives the same table.
+table's key) and by ``side``: each bucket has two sides, of which one is
+current. An update reads the current sides of the buckets its rows fall in,
+merges, and writes the other sides. Only then a one-row table, the pointer,
+names the new sides as current. The pointer has two copies written in turn, so
+that a whole one exists even while the other is being replaced. An update that
+stops halfway leaves the table as it was, and because merges are idempotent,
+repeating it gives the same table.
+
+A bucket left without rows keeps one placeholder row with ``_live`` false, so
+emptying a bucket also replaces it; readers see only live rows.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 BUCKET = "bucket"
+SIDE = "side"
 LIVE = "_live"
 DEFAULT_BUCKETS = 64
 
@@ -35,10 +41,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _pointer(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The number of finished updates and the current side of each bucket."""
+    found = [(0, {})]
+    for copy in ("pointer-0", "pointer-1"):
+        if exists(spark, os.path.join(path, copy)):
+            found += [(r.updates, r.sides) for r in spark.read.parquet(os.path.join(path, copy)).collect()]
+    return max(found, key=lambda f: f[0])
+
+
+def _write_pointer(spark: SparkSession, path: str, updates: int, sides: dict[int, int]) -> None:
+    entries = F.map_from_arrays(F.array(*[F.lit(b) for b in sides]), F.array(*[F.lit(s) for s in sides.values()]))
+    (spark.range(0, 1, 1, 1).select(F.lit(updates).alias("updates"), entries.alias("sides"))
+     .write.mode("overwrite").parquet(os.path.join(path, f"pointer-{updates % 2}")))
+
+
+def _current(spark: SparkSession, path: str, sides: dict[int, int]) -> DataFrame:
+    """Live rows of the given buckets' current sides; other partitions are not read."""
+    on = [[b for b, side in sides.items() if side == s] for s in (0, 1)]
+    chosen = ((F.col(SIDE) == 0) & F.col(BUCKET).isin(on[0])) | ((F.col(SIDE) == 1) & F.col(BUCKET).isin(on[1]))
+    return spark.read.parquet(os.path.join(path, "rows")).where(chosen & F.col(LIVE))
+
+
 def read_live(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a stored table, without the bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.where(F.col(LIVE)).drop(LIVE, BUCKET)
+    return _current(spark, path, _pointer(spark, path)[1]).drop(LIVE, BUCKET, SIDE)
 
 
 def replace_buckets(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -60,19 +87,19 @@ def replace_buckets(spark: SparkSession, path: str, updates: DataFrame, keys: Se
     if not ids:
         return
     cols = [c for c in updates.columns if c != BUCKET]
-    if exists(spark, path):
-        old = (spark.read.parquet(path).where(F.col(BUCKET).isin(ids) & F.col(LIVE))
-               .select(*cols, BUCKET))
-        combined = old.unionByName(updates)
-    else:
-        combined = updates
+    done, sides = _pointer(spark, path)
+    combined = updates
+    if stored := {b: sides[b] for b in ids if b in sides}:
+        combined = _current(spark, path, stored).select(*cols, BUCKET).unionByName(updates)
     merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
     merged = merged.select(*cols, BUCKET, F.lit(True).alias(LIVE))
     schema_row = {c: None for c in cols}
     placeholders = spark.createDataFrame([(b,) for b in ids], f"{BUCKET} int").select(
         *[F.lit(schema_row[c]).cast(updates.schema[c].dataType).alias(c) for c in cols],
         F.col(BUCKET), F.lit(False).alias(LIVE))
-    # Materialise before overwriting the partitions the plan reads from.
-    out = merged.unionByName(placeholders).checkpoint(eager=True)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    new = {b: 1 - sides.get(b, 1) for b in ids}
+    side = F.when(F.col(BUCKET).isin([b for b in ids if new[b]]), 1).otherwise(0)
+    (merged.unionByName(placeholders).withColumn(SIDE, side)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SIDE, BUCKET).parquet(os.path.join(path, "rows")))
+    _write_pointer(spark, path, done + 1, sides | new)
