@@ -13,7 +13,7 @@ from strata.plans.incremental import stream_response_checks
 from strata.plans.pages import header_field_reconciliation
 from strata.sources.tables import Tables
 from strata.streaming import change_feed, pages as page_stream, responses, status_counts, timeline_refresh
-from strata.plans.wells import header_of, timeline_of
+from strata.plans.wells import timeline_of
 
 
 def _rows(df):
@@ -86,9 +86,7 @@ def test_page_stream_exactly_once(spark, mid_root):
     tb = Tables(spark, mid_root)
 
     def tables():
-        return (header_of(tb.wells, tb.well_production_records),
-                timeline_of(tb.wells, tb.wells_history, tb.well_production_records,
-                            tb.well_production_records_history))
+        return tb.wells, tb.wells_history, tb.well_production_records, tb.well_production_records_history
 
     _stage(files[:2], watched)
     page_stream.run(spark, watched, tables, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
