@@ -6,8 +6,9 @@ end, then they are multiplied. A text's vector bundles (sums) its n-grams, a
 language's prototype bundles the texts known to be in it, each at unit length.
 A text gets the language whose prototype has the highest cosine with it.
 
-Every run of other characters counts as one word boundary. Letters outside a-z
-share 37 further symbols.
+Every run of other characters counts as one word boundary, and so do a text's
+start and end: a single letter has an n-gram too. Letters outside a-z share 37
+further symbols.
 """
 
 from __future__ import annotations
@@ -52,8 +53,10 @@ def text_vectors(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         heads = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         at = heads[starts]
-        text = np.repeat(np.arange(len(rows)), np.diff(at))
-        symbols = _symbol_table()[points]
+        own = np.repeat(np.arange(len(rows)), np.diff(at))
+        text = np.repeat(np.arange(len(rows)), np.diff(at) + 2)
+        symbols = np.zeros(len(text), np.uint8)
+        symbols[np.arange(len(points)) + 2 * own + 1] = _symbol_table()[points]
         keep = symbols > 0
         keep[1:] |= (symbols[:-1] > 0) | (text[1:] != text[:-1])
         keep[:1] = True
@@ -137,13 +140,19 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents in which a language is recognised; texts that are null or hold no letter go."""
+    """The documents in which a language is recognised; texts that are null or hold no letter go.
+
+    Where no document names its language there is none to recognise, and every text with a letter stays.
+    """
     languages, prototypes = language_prototypes(docs.where(~_held_out()))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, vectors in text_vectors(batch):
-                names, _ = identify(vectors, languages, prototypes)
-                yield rows.filter(pc.not_equal(pa.array(names, pa.string()), UNKNOWN))
+                if languages:
+                    names, _ = identify(vectors, languages, prototypes)
+                    yield rows.filter(pc.not_equal(pa.array(names, pa.string()), UNKNOWN))
+                else:
+                    yield rows.filter(pa.array(vectors.any(axis=1)))
 
     return docs.mapInArrow(known, docs.schema)
