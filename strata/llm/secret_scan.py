@@ -1,14 +1,15 @@
 """Secrets in texts, told apart by who else has them.
 
 Candidates are found in every text by pattern. Their values are then counted
-over the corpus: a value that several owners publish is an example that people
-copy; one that a single owner has, and that looks random, is probably live.
+over the corpus: a value that many owners publish, each in surroundings of their
+own, is an example that people use; one that few have, and that looks random, is
+probably live. Copies of a text have the same surroundings and count once.
 Everything is a built-in Spark expression.
 
 A span is ``kind:start:end``, in characters, end exclusive. Kinds:
 ``assign`` a name such as ``password`` or ``api_key`` with a value,
 ``access`` an access key id, ``hex`` a long hexadecimal string, and
-``live`` a candidate's value that only its owner has and that looks random.
+``live`` a candidate's value that few owners have and that looks random.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 KINDS = [*PATTERNS, "live"]
-LIVE_OWNERS = 1
+#: From so many owners on, a value is an example. A secret that leaked into a few places stays below.
+EXAMPLE_OWNERS = 10
+#: Characters of the line on either side of a match that tell its surroundings.
+AROUND_CHARS = 32
 LIVE_CHARS = 16
 _BLOCK = 256
 
@@ -60,21 +64,24 @@ def _ends(steps: Column) -> Column:
 def _matches(text: Column, kind: str) -> Column:
     """Spans of one kind: the leftmost matches that do not overlap, without those whose value is too short."""
     pattern, group, least = PATTERNS[kind]
-    found = F.arrays_zip(
+    found = _let(F.split(text, pattern), lambda gaps: F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-        F.transform(F.split(text, pattern), F.length).alias("gap"),
-    )
+        F.transform(gaps, F.length).alias("gap"),
+        F.transform(gaps, lambda gap: F.right(F.substring_index(gap, "\n", -1), F.lit(AROUND_CHARS))).alias("before"),
+        F.slice(F.transform(gaps, lambda gap: F.left(F.substring_index(gap, "\n", 1), F.lit(AROUND_CHARS))), 2, F.size(gaps)).alias("after"),
+    ))
 
     def placed(found: Column) -> Column:
         found = F.filter(found, lambda x: x["match"].isNotNull())  # the text behind the last match has none
         ends = _ends(F.transform(found, lambda x: x["gap"] + F.length(x["match"])))
         return F.transform(F.arrays_zip(found.alias("found"), ends.alias("end")), lambda x: F.struct(
             (x["end"] - F.length(x["found"]["match"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end"), x["found"]["value"].alias("value"),
+            F.xxhash64(x["found"]["before"], x["found"]["match"], x["found"]["after"]).alias("around"),
         ))
 
     spans = F.filter(_let(found, placed), lambda x: F.length(x["value"]) >= least)
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string,around:bigint>>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -84,10 +91,12 @@ def _listed(spans: Column) -> Column:
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
-    """(value_hash, repositories, owners): how many distinct ones publish each value of (value_hash, repository, owner)."""
-    places = candidates.select("value_hash", "repository", "owner").distinct()
-    owners = places.groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
-    return owners.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    """(value_hash, owners): how many distinct owners publish each value of (value_hash, around, owner).
+
+    The same surroundings under several owners are copies and count for the first of them only.
+    """
+    origins = candidates.groupBy("value_hash", "around").agg(F.min(F.struct("owner")).alias("origin"))
+    return origins.select("value_hash", "origin").distinct().groupBy("value_hash").agg(F.count("*").alias("owners"))
 
 
 def _scan(docs: DataFrame, repository: Column | None, owner: Column | None) -> tuple[DataFrame, DataFrame]:
@@ -95,12 +104,12 @@ def _scan(docs: DataFrame, repository: Column | None, owner: Column | None) -> t
     repository = F.col("source") if repository is None else repository
     owner = F.substring_index(repository, "/", 1) if owner is None else owner
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), repository.alias("repository"), owner.alias("owner"), F.concat(*(_matches(text, kind) for kind in PATTERNS)).alias("spans"))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), owner.alias("owner"), F.concat(*(_matches(text, kind) for kind in PATTERNS)).alias("spans"))
     rows = stored(rows, "secret-candidates")
     value = F.col("span.value")
-    candidates = rows.select("doc_id", "text_hash", "repository", "owner", F.explode("spans").alias("span")).withColumn("value_hash", F.sha2(value, 256))
+    candidates = rows.select("doc_id", "text_hash", "owner", F.explode("spans").alias("span")).withColumns({"value_hash": F.sha2(value, 256), "around": F.col("span.around")})
     random = (F.length(value) >= LIVE_CHARS) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    own = value_owners(candidates).where(F.col("owners") <= LIVE_OWNERS)
+    own = value_owners(candidates).where(F.col("owners") < EXAMPLE_OWNERS)
     span = F.struct((F.col("span.end") - F.length(value)).alias("start"), F.lit(KINDS.index("live")).alias("kind"), F.col("span.end").alias("end"), value.alias("value"))
     live = candidates.where(random).join(own, "value_hash").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("live"))
     return rows, live.withColumnsRenamed({"doc_id": "live_id", "text_hash": "live_hash"})
@@ -118,14 +127,15 @@ def find_secrets(docs: DataFrame, repository: Column | None = None, owner: Colum
     ``/``. A null text has no spans; null owners count as one.
     """
     rows, live = _scan(docs, repository, owner)
-    spans = F.when(F.col("live").isNull(), F.col("spans")).otherwise(F.concat("spans", "live"))
+    base = F.transform("spans", lambda x: x.dropFields("around"))
+    spans = F.when(F.col("live").isNull(), base).otherwise(F.concat(base, "live"))
     return rows.join(live, _same_text(), "left").select("doc_id", F.array_sort(spans).alias("spans"))
 
 
 def redact_live_secrets(docs: DataFrame, repository: Column | None = None, owner: Column | None = None) -> DataFrame:
     """The rows of ``docs`` with the values of live secrets replaced by ``<secret>``, wherever in the text they stand.
 
-    Examples that several owners share stay. ``n_chars``, where there is one,
+    Examples that many owners use stay. ``n_chars``, where there is one,
     follows the text.
     """
     _, live = _scan(docs, repository, owner)
