@@ -32,7 +32,12 @@ KINDS = [*PATTERNS, "live"]
 EXAMPLE_OWNERS = 10
 #: Characters of the line on either side of a match that tell its surroundings.
 AROUND_CHARS = 32
-LIVE_CHARS = 16
+#: The letter pairs that make up most of written words.
+WORD_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur "
+    "ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh "
+    "ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa qu"
+).split()
 _BLOCK = 256
 
 
@@ -84,6 +89,19 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string,around:bigint>>"))
 
 
+def _looks_random(value: Column, kind: Column) -> Column:
+    """Whether a value looks drawn or made up rather than written as a word or placeholder.
+
+    An access key id always does, other values do with both a digit and a
+    letter. An assigned value also does if half of its pairs of characters, or
+    16 of a long one's, are distinct and rare in words.
+    """
+    rare = F.regexp_extract_all(F.lower(value), F.lit(f"(?=([a-z0-9]{{2}}))(?!{'|'.join(WORD_PAIRS)})."), F.lit(1))
+    unlike_words = F.size(F.array_distinct(rare)) * 2 >= F.least(F.length(value) - 1, F.lit(32))
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    return (kind == KINDS.index("access")) | mixed | ((kind == KINDS.index("assign")) & unlike_words)
+
+
 def _listed(spans: Column) -> Column:
     """Spans as text, by start and then kind."""
     names = F.array(*map(F.lit, KINDS))
@@ -108,10 +126,9 @@ def _scan(docs: DataFrame, repository: Column | None, owner: Column | None) -> t
     rows = stored(rows, "secret-candidates")
     value = F.col("span.value")
     candidates = rows.select("doc_id", "text_hash", "owner", F.explode("spans").alias("span")).withColumns({"value_hash": F.sha2(value, 256), "around": F.col("span.around")})
-    random = (F.length(value) >= LIVE_CHARS) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     own = value_owners(candidates).where(F.col("owners") < EXAMPLE_OWNERS)
     span = F.struct((F.col("span.end") - F.length(value)).alias("start"), F.lit(KINDS.index("live")).alias("kind"), F.col("span.end").alias("end"), value.alias("value"))
-    live = candidates.where(random).join(own, "value_hash").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("live"))
+    live = candidates.where(_looks_random(value, F.col("span.kind"))).join(own, "value_hash").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("live"))
     return rows, live.withColumnsRenamed({"doc_id": "live_id", "text_hash": "live_hash"})
 
 
