@@ -9,6 +9,7 @@ line is a copy and says nothing about the template.
 Markup that names its purpose comes first: lines in menus, footers, adverts,
 forms, comments and the like never count, and where a page marks its article,
 its text is that article. Articles that quote or copy each other stay whole.
+A form counts as text where it wraps the page rather than asks for input.
 """
 
 from __future__ import annotations
@@ -26,8 +27,15 @@ from pyspark.sql import functions as F
 
 BLOCKS = set("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = set("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+NOT_TEXT = set("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 ARTICLE = {"article", "main"}
+#: Elements that a form holds only if it wraps a page.
+PAGE_PARTS = ARTICLE | set("aside footer h1 header nav section".split())
+#: Start tags that end an open paragraph, and those that end an open element of their kind, unless one of the second set was opened since.
+ENDS_PARAGRAPH = set("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split())
+_CELLS, _TERMS, _GROUPS = {"td", "th"}, {"dt", "dd"}, {"tbody", "tfoot", "thead"}
+ENDS_ITEM = {"li": ({"li"}, BLOCKS - {"address", "div", "li", "p"})} | dict.fromkeys(_TERMS, (_TERMS, BLOCKS - _TERMS - {"address", "div", "p"})) | dict.fromkeys(_CELLS, (_CELLS, {"table"})) | {"tr": ({"tr"}, {"table"})} | dict.fromkeys(_GROUPS, (_GROUPS, {"table"}))
+_HOLDS_PARAGRAPHS = {"button", "caption", "object", "table", "td", "template", "th"}
 #: Names in class, id or role of elements beside the text.
 BESIDE_TEXT = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_]\w+)*(?:\s|$)", re.I)
@@ -38,24 +46,44 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # name, holds text, in the article
-        self.lines: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []  # name; what held before it: text, in the article, number of the form
+        self.lines: list[tuple[str, bool, int]] = []
         self.parts: list[str] = []
-        self.text, self.article = True, False
+        self.text, self.article, self.form = True, False, 0
+        self.forms, self.wrappers = 0, {0}
 
     def end_line(self) -> None:
         if line := " ".join("".join(self.parts).split()):
-            self.lines.append((line, self.article))
+            self.lines.append((line, self.article, self.form))
         self.parts = []
 
+    def end_element(self, names: set[str], within: set[str] = frozenset()) -> None:
+        """Ends the innermost open element of these names and all in it, unless one of ``within`` was opened since."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] in names:
+                _, self.text, self.article, self.form = self.open[k]
+                del self.open[k:]
+                return
+            if self.open[k][0] in within:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
             self.parts.append(" ")
+        if tag in ENDS_ITEM:
+            self.end_element(*ENDS_ITEM[tag])
+        if tag in ENDS_PARAGRAPH:
+            self.end_element({"p"}, _HOLDS_PARAGRAPHS)
         if tag in VOID:
             return
-        self.open.append((tag, self.text, self.article))
+        self.open.append((tag, self.text, self.article, self.form))
+        if tag in PAGE_PARTS:
+            self.wrappers.add(self.form)
+        if tag == "form":
+            self.forms += 1
+            self.form = self.forms
         if tag in ARTICLE:
             self.article = True
         elif tag in NOT_TEXT or (tag == "header" and not self.article) or (
@@ -66,11 +94,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                _, self.text, self.article = self.open[k]
-                del self.open[k:]
-                break
+        self.end_element({tag})
 
     def handle_data(self, data: str) -> None:
         if self.text:
@@ -83,8 +107,9 @@ def page_lines(html: str) -> tuple[list[str], bool]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    article = [line for line, inside in parser.lines if inside]
-    return (article, True) if article else ([line for line, _ in parser.lines], False)
+    lines = [line for line in parser.lines if line[2] in parser.wrappers] or parser.lines
+    article = [line for line, inside, _ in lines if inside]
+    return (article, True) if article else ([line for line, _, _ in lines], False)
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
