@@ -1,10 +1,10 @@
-"""Main text of web pages, by comparing each page with its neighbour by URL.
+"""Main text of web pages, by comparing each page with one near it by URL.
 
 Pages are sorted by host and path, so pages made from one template stand next
-to each other. A page is paired with the one beside it whose path is most
-alike; both pages' lines are aligned by their longest common subsequence, and
-lines that both have are the template's and go. A neighbour that shares every
-line is a copy and says nothing about the template.
+to each other. A page is paired with the nearest one before or after it that is
+neither a copy nor nearly one, as those say nothing about the template; of the
+two, the one whose path is more alike. Both pages' lines are aligned by their
+longest common subsequence, and lines that both have are the template's and go.
 
 Markup that names its purpose comes first: lines in menus, footers, adverts,
 forms, comments and the like never count, and where a page marks its article,
@@ -14,12 +14,15 @@ A form counts as text where it wraps the page rather than asks for input.
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain, islice
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +43,10 @@ _HOLDS_PARAGRAPHS = {"button", "caption", "object", "table", "td", "template", "
 BESIDE_TEXT = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_]\w+)*(?:\s|$)", re.I)
 
+#: Pages that share this part of their characters, in common lines, are copies or nearly so.
+NEAR_COPY = 0.8
+_RUN_BYTES = 1 << 24
+
 
 class _Lines(HTMLParser):
     """Collects a page's lines, each with whether it stands in the marked article."""
@@ -131,39 +138,70 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return shared
 
 
+def near_copies(lines: list[str], other: list[str], shared: set[int]) -> bool:
+    """Whether the ``shared`` places of ``lines`` hold nearly all text of both pages."""
+    return sum(len(lines[i]) for i in shared) >= NEAR_COPY * max(sum(map(len, lines)), sum(map(len, other)))
+
+
 def without_template(lines: list[str], others: list[list[str]]) -> list[str]:
-    """``lines`` without those that the first neighbour which is no copy has too."""
+    """``lines`` without those that the first of ``others`` which is no copy or near copy has too; all if there is none."""
     for other in others:
         shared = shared_lines(lines, other)
-        if len(shared) < len(lines):
+        if not near_copies(lines, other, shared):
             return [line for i, line in enumerate(lines) if i not in shared]
     return lines
 
 
+def without_templates(pages: Iterator[tuple[dict, list[str], bool]]) -> Iterator[tuple[dict, list[str]]]:
+    """Each page's row and lines without its template's; ``pages`` (row, lines, marks an article) are sorted by host and path.
+
+    Pages that mark their article stay as they are and tell nothing about others' templates.
+    Copies and near copies in a row wait for the page that follows them, in a
+    temporary file if they are many, so memory doesn't grow with their number.
+    """
+    before, first, last, run = None, None, None, SpooledTemporaryFile(_RUN_BYTES)
+    for page in chain(pages, [None]):
+        if page and (page[2] or not page[1]):
+            yield page[:2]
+            continue
+        beside = page and first and page[0]["host"] == first[0]["host"]
+        if first and not (beside and near_copies(page[1], first[1], shared_lines(page[1], first[1]))):
+            others = [other for other in (before, page if beside else None) if other]
+            end = run.tell()
+            run.seek(0)
+            while run.tell() < end:
+                row, lines, _ = pickle.load(run)
+                others.sort(key=lambda other: -len(commonprefix([row["path"], other[0]["path"]])))
+                yield row, without_template(lines, [other[1] for other in others])
+            run.close()
+            before, first, run = last if beside else None, None, SpooledTemporaryFile(_RUN_BYTES)
+        if page:
+            first, last = first or page, page
+            pickle.dump(page, run)
+    run.close()
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages``: its main text, one block a line, empty if it has none.
 
-    Null html is empty; pages with a null url share one host without a name. A
-    page at the edge of a partition has one neighbour instead of two.
+    Null html is empty; pages with a null url share one host without a name.
+    Pages are compared within their partition. One without any other page of
+    its host there, copies and near copies aside, keeps all its lines.
     """
     url = F.coalesce("url", F.lit(""))
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1)).alias("host"), F.regexp_extract(url, r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"))
     order = ["host", "path", "page_id"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((row, *page_lines(row["html"])) for batch in batches for at in range(0, batch.num_rows, 256) for row in batch.slice(at, 256).to_pylist())
-        before, page, out = None, next(rows, None), []
-        while page:
-            after = next(rows, None)
-            row, lines, marked = page
-            beside = [other for other in (before, after) if other and other[0]["host"] == row["host"]]
-            beside.sort(key=lambda other: -len(commonprefix([row["path"], other[0]["path"]])))
-            text = "\n".join(lines if marked else without_template(lines, [other[1] for other in beside]))
-            out.append({"page_id": row["page_id"], "url": row["url"], "text": text})
-            if len(out) == 256 or not after:
-                yield pa.RecordBatch.from_pylist(out, schema)
-                out = []
-            before, page = page, after
+        def parsed() -> Iterator[tuple[dict, list[str], bool]]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    for row in batch.slice(at, 256).to_pylist():
+                        yield row, *page_lines(row.pop("html"))
+
+        texts = ({"page_id": row["page_id"], "url": row["url"], "text": "\n".join(lines)} for row, lines in without_templates(parsed()))
+        while out := list(islice(texts, 256)):
+            yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
     rows = keyed.withColumn("page_id", F.col("page_id").cast("bigint")).repartitionByRange(*order).sortWithinPartitions(*order)
