@@ -12,6 +12,7 @@ available. A document longer than a window fills whole windows by itself first.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ GRID = 16
 SHARD_DOCS = 512
 K1, B = 1.2, 0.75
 _MARKS = punctuation.replace("'", "")
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
 _PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -46,11 +47,11 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
-    return {byte: 256 + k for k, byte in enumerate(others)}
+    return [chr(byte if byte in printable else 256 + others.index(byte)) for byte in range(256)]
 
 
 class WordEncoder(dict):
@@ -68,6 +69,7 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
         self.byte_letters = _byte_letters()
+        self.id_bytes = [id.to_bytes(4, "little") for id in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, raw: bytes) -> bytes:
         word = raw.decode()
@@ -76,10 +78,10 @@ class WordEncoder(dict):
             if len(letters) < len(word):
                 ids = self[letters.encode()] + self[word[len(letters) :].encode()]
             else:
-                mapped = raw.decode("latin-1").translate(self.byte_letters)
-                ids = np.array([token.id for token in self.merges.tokenize(mapped)], "<u4").tobytes()
+                mapped = word if word.isascii() else "".join([self.byte_letters[byte] for byte in raw])
+                ids = b"".join([self.id_bytes[token.id] for token in self.merges.tokenize(mapped)])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = b"".join([self.id_bytes[id] for id in self.tokenizer.encode(word, add_special_tokens=False).ids])
         self[raw] = ids
         return ids
 
@@ -91,7 +93,9 @@ class WordEncoder(dict):
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+    encoder = WordEncoder(definition)
+    gc.freeze()  # the search for reference cycles, which every new word's tokens bring closer, leaves out what was there before
+    return encoder
 
 
 def checksums(ids: bytes) -> np.ndarray:
