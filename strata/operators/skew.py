@@ -36,6 +36,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = 0.001,
     return counts.where(F.col("_rows") >= threshold).select(*keys, F.lit(True).alias(_HOT))
 
 
+def _known_hot_keys(df: DataFrame, *options) -> DataFrame | None:
+    """:func:`hot_keys` read once, so that every use in a plan sees the same keys; None without any.
+
+    A sample taken again may pick other rows, and a key near the limit would
+    then be hot in one part of a plan and not in another.
+    """
+    return _read_once(hot_keys(df, *options))
+
+
+def _read_once(few: DataFrame) -> DataFrame | None:
+    """A result of bounded size as fixed rows; None without any."""
+    rows = few.collect()
+    return few.sparkSession.createDataFrame(rows, few.schema) if rows else None
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], condition=None,
                 how: str = "inner", buckets: int = 32, hot_fraction: float = 0.001,
                 min_rows: int = 100_000, salt_of: Column | None = None) -> DataFrame:
@@ -50,8 +65,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], condition
     as with ``join(on=[...])``. ``salt_of`` spreads a hot key's big-side rows;
     by default a hash of all its columns.
     """
-    found = hot_keys(big, keys, hot_fraction, min_rows)
-    if found.isEmpty():
+    found = _known_hot_keys(big, keys, hot_fraction, min_rows)
+    if found is None:
         return _plain_join(big, small, keys, condition, how)
     hot = F.broadcast(found)
     spread = salt_of if salt_of is not None else F.xxhash64(*[F.col(c) for c in big.columns])
@@ -146,8 +161,8 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], sor
     in the same range, so the numbering is a valid row_number of the full
     order; ties in ``order`` may take either position, as with a window.
     """
-    found = hot_keys(df, keys, hot_fraction, min_rows, sample)
-    if found.isEmpty():
+    found = _known_hot_keys(df, keys, hot_fraction, min_rows, sample)
+    if found is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
     hot = F.broadcast(found)
     tagged = df.join(hot, list(keys), "left")
@@ -155,8 +170,8 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], sor
     cold = cold.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     warm = tagged.where(F.col(_HOT)).drop(_HOT).withColumn("_v", sort_value.cast("double"))
     qs = [i / buckets for i in range(1, buckets)]
-    # One row per hot key: at most 1 / hot_fraction rows.
-    bounds = warm.groupBy(*keys).agg(F.percentile_approx("_v", qs, 10_000).alias("_b"))
+    # One row per hot key: at most 1 / hot_fraction rows. Read once, as approximate quantiles can differ next time.
+    bounds = _read_once(warm.groupBy(*keys).agg(F.percentile_approx("_v", qs, 10_000).alias("_b")))
     warm = (warm.join(F.broadcast(bounds), list(keys))
             .withColumn("_bucket", F.size(F.filter("_b", lambda x: x < F.col("_v")))).drop("_b"))
     local = warm.withColumn("_local", F.row_number().over(

@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.segments import aggregate_at
+from strata.operators.skew import salted_join
+
 CURRENT = "current"
 HISTORY = "history"
 
@@ -155,12 +158,12 @@ def as_of_join(probes: DataFrame, current: DataFrame, history: DataFrame, on: st
     facts match on ``fact_key`` and are visible as in :func:`snapshot_as_of`.
     Probes without a visible fact keep one row with NULL fact columns. The
     pairing is a salted equi-join on the key with the period as a residual
-    condition, so a hot entity is spread over many tasks. Repeated probe rows
-    repeat their matches.
+    condition, so a hot entity is spread over many tasks. Which probes have no
+    visible fact is found without pairing again (see
+    :mod:`strata.operators.segments`). Repeated probe rows repeat their matches.
     """
-    from strata.operators.skew import salted_join
-
     facts = revisions(current, history).withColumnRenamed(fact_key, on)
+    is_open = F.col("source") == F.lit(CURRENT)
     upper = (lambda f, p: f["sys_to"] >= p[at]) if closed == "both" else (lambda f, p: f["sys_to"] > p[at])
 
     def visible(f, p):
@@ -169,13 +172,9 @@ def as_of_join(probes: DataFrame, current: DataFrame, history: DataFrame, on: st
 
     paired = salted_join(facts, probes, [on], visible, **salt_options)
     fact_cols = [c for c in facts.columns if c != on]
-    probe_cols = probes.columns
-    matched = paired.select(*probe_cols).distinct().alias("_m")
-    p = probes.alias("_p")
-    same = F.lit(True)
-    for c in probe_cols:
-        same = same & F.col(f"_p.{c}").eqNullSafe(F.col(f"_m.{c}"))
-    empty = p.join(matched, same, "left_anti").select(*[F.col(f"_p.{c}").alias(c) for c in probe_cols])
+    periods = facts.select(on, "sys_from", "sys_to", is_open.alias("is_open"), F.lit(1).alias("_fact"))
+    answered = aggregate_at(probes, periods, on, at, {"_facts": ("max", "_fact")}, closed, **salt_options)
+    empty = probes.join(answered, [on, at], "left_anti")
     for c in fact_cols:
         empty = empty.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
-    return paired.select(*probe_cols, *fact_cols).unionByName(empty.select(*probe_cols, *fact_cols))
+    return paired.select(*probes.columns, *fact_cols).unionByName(empty.select(*probes.columns, *fact_cols))

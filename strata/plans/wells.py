@@ -129,13 +129,13 @@ def timeline_of(wells: DataFrame, wells_history: DataFrame, production: DataFram
     """:func:`version_timeline` over given frames of the four tables."""
     numbered = V.numbered_versions(wells, wells_history)
     past = numbered.where(~F.col("is_current"))
-    past_spans = spans_at(past.select("id", F.col("sys_from").alias("t")), production, production_history)
+    past_spans = (spans_at(past.select("id", F.col("sys_from").alias("t")), production, production_history)
+                  .select(F.col("id").alias("_id"), F.col("t").alias("_t"), "first_date", "last_date"))
     current_spans = (production.groupBy(F.col("well_id").alias("id"))
                      .agg(F.min("date").alias("cur_first"), F.max("date").alias("cur_last")))
     out = (numbered
-           .join(past_spans, (numbered["id"] == past_spans["id"]) & (numbered["sys_from"] == past_spans["t"])
-                 & ~numbered["is_current"], "left")
-           .drop(past_spans["id"])
+           .join(past_spans, (F.col("id") == F.col("_id")) & (F.col("sys_from") == F.col("_t"))
+                 & ~F.col("is_current"), "left")
            .join(current_spans, "id", "left"))
     first = F.when(F.col("is_current"), F.col("cur_first")).otherwise(F.col("first_date"))
     last = F.when(F.col("is_current"), F.col("cur_last")).otherwise(F.col("last_date"))

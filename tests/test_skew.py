@@ -59,3 +59,17 @@ def test_row_numbers_split_hot_keys(spark):
     from pyspark.sql import Window
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("int"))
     assert _rows(got.select("k", "v", "t", "pos")) == _rows(want.select("k", "v", "t", "pos"))
+
+
+def test_numbers_hold_whatever_a_sample_shows(spark):
+    """A well with a third of all versions and others near the limit, in an order that changes with each read."""
+    from strata.operators.skew import row_numbers
+    versions = spark.range(9000).selectExpr("if(id % 3 = 0, 0, 1 + id % 41) as well", "id as started").repartition(6)
+    numbered = row_numbers(versions, ["well"], [F.asc("started")], F.col("started"), buckets=8, hot_fraction=0.016,
+                           min_rows=10, sample=0.3)
+    counts = {r.well: r["count"] for r in versions.groupBy("well").count().collect()}
+    for _ in range(3):
+        found = {}
+        for row in numbered.orderBy("well", "started").collect():
+            found.setdefault(row.well, []).append(row.pos)
+        assert found == {well: list(range(1, n + 1)) for well, n in counts.items()}
