@@ -134,6 +134,21 @@ def as_array(v) -> Column:
     return F.try_variant_get(_c(v), "$", "array<variant>")
 
 
+def child(v, key, is_object) -> Column:
+    """The member ``key`` of an object, or the item at that position of an array; NULL if there is none.
+
+    A Variant keeps an object's keys sorted and finds one without reading the
+    others. Keys that hold both kinds of quotes cannot be written as a path
+    and are looked up in the object as a map.
+    """
+    v, key = _c(v), _c(key)
+    path = (F.when(~is_object, F.concat(F.lit("$["), key, F.lit("]")))
+            .when(~F.contains(key, F.lit('"')), F.concat(F.lit('$["'), key, F.lit('"]')))
+            .when(~F.contains(key, F.lit("'")), F.concat(F.lit("$['"), key, F.lit("']"))))
+    return (F.when(path.isNotNull(), F.try_variant_get(v, F.coalesce(path, F.lit("$")), "variant"))
+            .otherwise(F.try_element_at(as_map(v), key)))
+
+
 def as_string(v) -> Column:
     return F.try_variant_get(_c(v), "$", "string")
 

@@ -58,8 +58,7 @@ class _Walk:
         both_arr = pending & (F.col("ke") == J.ARRAY) & (F.col("ka") == J.ARRAY)
         self.staged = [
             "path", "e", "a", "kind", "leaf", "ke", "ka",
-            F.when(both_obj, J.as_map("e")).alias("_emap"), F.when(both_obj, J.as_map("a")).alias("_amap"),
-            F.when(both_arr, J.as_array("e")).alias("_earr"), F.when(both_arr, J.as_array("a")).alias("_aarr"),
+            F.when(both_obj, J.as_map("e")).alias("_emap"), F.when(both_arr, J.as_array("e")).alias("_earr"),
             F.when(pending & ~both_obj & ~both_arr,
                    J.scalar_equal(F.col("e"), F.col("a"), F.col("ke"), F.col("ka"))).alias("_same")]
         positions = F.sequence(F.lit(0), F.size("_earr") - 1).cast("array<string>")
@@ -72,13 +71,12 @@ class _Walk:
         container = is_obj | is_arr
         k = F.col("_c.k")
         into = container & F.col("_c").isNotNull()
+        self.child = F.when(into, J.child("a", k, is_obj)).alias("_ca")
         child_path = (F.when(is_obj, F.when(F.col("path") == "", k)
                              .otherwise(F.concat(F.col("path"), F.lit("."), k)))
                       .otherwise(F.concat(F.col("path"), F.lit("["), k, F.lit("]"))))
-        child_a = (F.when(is_obj, F.try_element_at(F.col("_amap"), k))
-                   .otherwise(F.try_element_at(F.col("_aarr"), k.cast("int") + 1)))
-        child_kind = (F.when(is_obj & ~F.map_contains_key(F.col("_amap"), k), F.lit(MISSING_KEY))
-                      .when(is_arr & (k.cast("int") >= F.size(F.col("_aarr"))), F.lit(MISSING_INDEX)))
+        child_a = F.col("_ca")
+        child_kind = F.when(child_a.isNull(), F.when(is_obj, F.lit(MISSING_KEY)).otherwise(F.lit(MISSING_INDEX)))
         e = F.when(into, F.col("_c.v")).otherwise(F.col("e"))
         a = F.when(into, child_a).otherwise(F.col("a"))
         self.out = [
@@ -95,11 +93,11 @@ class _Walk:
         mismatch or a row marked equal; finished rows stay as they are."""
         staged = df.select(*keys, *self.staged)
         exploded = staged.select(*keys, *self.staged_names, self.explode)
-        return exploded.select(*keys, *self.out)
+        return exploded.select("*", self.child).select(*keys, *self.out)
 
     @property
     def staged_names(self):
-        return ["path", "e", "a", "kind", "leaf", "ke", "ka", "_emap", "_amap", "_earr", "_aarr", "_same"]
+        return ["path", "e", "a", "kind", "leaf", "ke", "ka", "_emap", "_earr", "_same"]
 
 
 def diff_variants(pairs: DataFrame, keys: Sequence[str], expected: str, actual: str,

@@ -10,7 +10,7 @@ from strata.operators.diff import json_diff
 _scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
                      st.text(alphabet="abcXYZ 1é", max_size=5))
 _docs = st.recursive(_scalars, lambda kids: st.one_of(
-    st.lists(kids, max_size=4), st.dictionaries(st.text(alphabet="abcdk", min_size=1, max_size=3), kids, max_size=4)),
+    st.lists(kids, max_size=4), st.dictionaries(st.text(alphabet="abk'\".]", min_size=1, max_size=3), kids, max_size=4)),
     max_leaves=12)
 
 
