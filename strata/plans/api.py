@@ -9,22 +9,22 @@ never gather in one place before the shuffle.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import json as J
+from strata.functions.text import utc_date
 from strata.functions.urls import request_url
 from strata.operators import diff as D
+from strata.operators.nodes import document_fields
 from strata.operators.priority import (PriorityRule, Reporter, assign_priority as _assign,
                                        assign_priority_with, standard_reporter, word_differences)
-from strata.operators.schema import UnsupportedSchema, compile_schema_cached, required_keys
+from strata.operators.schema import schema_rules, violations
+from strata.operators.skew import broadcast_if_small
 from strata.sources.tables import Tables
 
-# Largest schema table compiled into one validation expression.
-MAX_SCHEMAS = 1_000
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -152,71 +152,77 @@ def check_message(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("_has"), actual).alias("actual"))
 
 
-def load_schemas(schemas: DataFrame, max_rows: int = MAX_SCHEMAS) -> dict:
-    """The schema table as ``{name: parsed schema or None when unparseable}``.
+def check_json_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Validate each final response body against the JSON Schema its request names."""
+    tb = Tables(spark, root)
+    x = _final_checks_base(tb).where(F.col("schema_name").isNotNull()).withColumn("_valid", F.col("_act").isNotNull())
+    y = violations(x, ["request_id", "schema_name", "_valid"], "schema_name", "_act", schema_rules(tb.json_schemas))
+    status = (F.when(~F.col("has_schema") | ~F.col("_valid"), "broken")
+              .when(F.size("violations") == 0, "passed").otherwise("failed"))
+    return y.select("request_id", "schema_name", status.alias("status"),
+                    F.when(status == "failed", F.col("violations.message")).alias("errors"))
 
-    Schemas are configuration: the table is read into the driver to compile
-    validation expressions, and a table larger than ``max_rows`` is refused.
-    """
-    rows = schemas.select("schema_name", "schema_json").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} schemas; validate in batches of schema names")
-    out = {}
-    for r in rows:
-        try:
-            out[r.schema_name] = json.loads(r.schema_json)
-        except (TypeError, ValueError):
-            out[r.schema_name] = None
-    return out
 
+def response_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per endpoint and day, how many final bodies fail their schema, and by which keywords, the most frequent first."""
+    tb = Tables(spark, root)
+    x = _with_final(tb, keep=("received_at", "body")).select(
+        "request_id", "endpoint", "schema_name", utc_date("received_at").alias("day"), J.parse_strict("body").alias("_act"))
+    judged = violations(x.where("_act is not null and schema_name is not null"), ["request_id", "endpoint", "day"],
+                        "schema_name", "_act", schema_rules(tb.json_schemas)).where("has_schema")
+    # A NULL stands for the body itself, an empty text for its failure.
+    told = F.array_distinct(F.col("violations.keyword"))
+    marks = F.concat(F.array(F.lit(None).cast("string")), F.when(F.size(told) > 0, F.concat(F.array(F.lit("")), told)).otherwise(told))
+    counted = judged.select("endpoint", "day", F.explode(marks).alias("keyword")).groupBy("endpoint", "day", "keyword").count()
+
+    def number(which: Column) -> Column:
+        return F.coalesce(F.max(F.when(which, F.col("count"))), F.lit(0))
+
+    keywords = F.sort_array(F.collect_list(F.when(F.col("keyword") != "", F.struct((-F.col("count")).alias("n"), "keyword"))))
+    out = counted.groupBy("endpoint", "day").agg(number(F.col("keyword").isNull()).alias("bodies"),
+                                                 number(F.col("keyword") == "").alias("failed"), keywords.alias("_k"))
+    return out.select("endpoint", "day", "bodies", "failed", (F.col("failed") / F.col("bodies")).alias("fail_share"),
+                      F.col("_k.keyword").alias("failing_keywords"))
+
+
+def unchecked_schema_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Every schema with whether it can be used, the keywords in it that are not checked, and how many requests name it."""
+    tb = Tables(spark, root)
+    named = tb.api_requests.groupBy("schema_name").agg(F.count(F.lit(1)).alias("_n"))
+    return schema_rules(tb.json_schemas).join(named, "schema_name", "left").select(
+        "schema_name", F.col("parts").isNotNull().alias("usable"), "unchecked", F.coalesce("_n", F.lit(0)).alias("requests"))
 
-def schema_errors(schema_name: Column, doc: Column, schemas: dict) -> tuple[Column, Column]:
-    """``(known, errors)``: whether the name has a usable schema, and the violations."""
-    errors = None
-    usable = []
-    for name, schema in schemas.items():
-        if schema is None:
-            continue
-        try:
-            compiled = compile_schema_cached(schema, doc)
-        except UnsupportedSchema:
-            continue
-        usable.append(name)
-        errors = (F.when(schema_name == F.lit(name), compiled) if errors is None
-                  else errors.when(schema_name == F.lit(name), compiled))
-    known = schema_name.isin(*usable) if usable else F.lit(False)
-    return known, (errors if errors is not None else F.lit(None).cast("array<string>"))
 
+def endpoint_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields each endpoint returns, in what share of its final bodies and with which JSON types.
 
-def check_json_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Validate each final response body against the JSON Schema its request names."""
+    Fields that only expected documents name are listed too, with no bodies.
+    """
     tb = Tables(spark, root)
-    schemas = load_schemas(tb.json_schemas)
-    x = _final_checks_base(tb).where(F.col("schema_name").isNotNull())
-    known, errors = schema_errors(F.col("schema_name"), F.col("_act"), schemas)
-    y = x.select("request_id", "schema_name", known.alias("_known"), "_has", "_act", errors.alias("_errs"))
-    status = (F.when(~F.col("_known") | ~F.col("_has") | F.col("_act").isNull(), "broken")
-              .when(F.size("_errs") == 0, "passed").otherwise("failed"))
-    return y.select("request_id", "schema_name", status.alias("status"),
-                    F.when(status == "failed", F.col("_errs")).alias("errors"))
+    x = _with_final(tb, keep=("body",))
+    levels = x.select(F.max(F.greatest(*[F.when(J.parse_strict(c).isNotNull(), J.nesting_depth(c)) for c in ("body", "expected_body")]))).first()[0]
+    both = x.select("request_id", "endpoint", F.explode(F.array(
+        J.record(expected=F.lit(False), v=J.parse_strict("body")),
+        J.record(expected=F.lit(True), v=J.parse_strict("expected_body")))).alias("_doc")).select("request_id", "endpoint", "_doc.*")
+    fields = document_fields(both, ["request_id", "endpoint", "expected"], "v", levels or 0)
+    once = fields.groupBy("endpoint", "path", "request_id").agg(
+        F.sort_array(F.collect_set(F.when(~F.col("expected"), F.col("kind")))).alias("kinds"), F.max("expected").alias("expected"))
+    out = once.groupBy("endpoint", "path").agg(
+        F.count(F.when(F.size("kinds") > 0, 1)).alias("bodies"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"), F.max("expected").alias("expected"))
+    # Every body has a root, so its count is that of all bodies.
+    bodies = out.where("path = '' and bodies > 0").select("endpoint", F.col("bodies").alias("_all"))
+    return out.join(bodies, "endpoint", "left").select("endpoint", "path", "bodies", (F.col("bodies") / F.col("_all")).alias("share"),
+                                                       "kinds", "expected")
 
 
 def check_required_keys(spark: SparkSession, root: str) -> DataFrame:
     """Required keys (from the request's schema) that the final body's root object lacks."""
     tb = Tables(spark, root)
-    schemas = load_schemas(tb.json_schemas)
-    lists = {n: required_keys(s) for n, s in schemas.items() if s is not None}
-    lists = {n: r for n, r in lists.items() if r is not None}
-    if not lists:
-        return spark.createDataFrame([], "request_id bigint, status string, missing array<string>")
-    required = None
-    for name, keys in lists.items():
-        arr = F.array(*[F.lit(k) for k in keys]) if keys else F.filter(F.array(F.lit("")), lambda _: F.lit(False))
-        required = (F.when(F.col("schema_name") == name, arr) if required is None
-                    else required.when(F.col("schema_name") == name, arr))
-    x = _final_checks_base(tb).where(F.col("schema_name").isin(*lists.keys()))
+    rules = schema_rules(tb.json_schemas).where("required is not null").select("schema_name", "required")
+    x = _final_checks_base(tb).join(broadcast_if_small(rules), "schema_name")
     obj = J.kind("_act") == J.OBJECT
-    missing = F.filter(required, lambda k: ~F.map_contains_key(J.as_map("_act"), k))
+    missing = F.array_except("required", F.map_keys(J.as_map("_act")))
     status = (F.when(~F.col("_has") | ~F.coalesce(obj, F.lit(False)), "broken")
               .when(F.size(missing) == 0, "passed").otherwise("failed"))
     return x.select("request_id", status.alias("status"),
@@ -379,26 +385,24 @@ def response_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def api_response_validation(spark: SparkSession, root: str) -> DataFrame:
     """One verdict per API check: status code, well-formed body, schema and differences.
 
-    One pass: each request becomes one row to walk plus one summary row that
-    carries its status, body and schema verdicts through the walk, so the
-    final-response join and the parsing happen once; a group-by then counts
-    each request's differences.
+    Each request becomes one row to compare plus one summary row that carries
+    its status and body verdicts through the comparison; a group-by then
+    counts each request's differences. Schema verdicts join by request.
     """
     tb = Tables(spark, root)
-    schemas = load_schemas(tb.json_schemas)
     levels = _levels(tb)
     x = _final_checks_base(tb)
-    known, errors = schema_errors(F.col("schema_name"), F.col("_act"), schemas)
+    judged = violations(x.where("_act is not null and schema_name is not null"), ["request_id"], "schema_name", "_act",
+                        schema_rules(tb.json_schemas))
+    judged = judged.where("has_schema").select("request_id", (F.size("violations") == 0).alias("schema_valid"))
     body_valid = F.col("_act").isNotNull()
     status_ok = F.coalesce(F.col("status_code") == F.col("expected_status"), F.lit(False))
-    schema_valid = F.when(F.col("schema_name").isNotNull() & known & body_valid, F.size(errors) == 0)
     whole = (F.when(~F.col("_has"), F.lit(D.MISSING_DOCUMENT))
              .when(F.col("_exp").isNull() | F.col("_act").isNull(), F.lit(D.MALFORMED)))
     null_v = F.lit(None).cast("variant")
-    keys = ["request_id", "endpoint", "_has", "status_ok", "body_valid", "schema_valid", "_summary"]
+    keys = ["request_id", "endpoint", "_has", "status_ok", "body_valid", "_summary"]
     seeded = x.select(
         "request_id", "endpoint", "_has", status_ok.alias("status_ok"), body_valid.alias("body_valid"),
-        schema_valid.alias("schema_valid"),
         F.explode(F.array(
             J.record(summary=F.lit(False), e=F.col("_exp"), a=F.when(F.col("_has"), F.col("_act")), kind=whole),
             J.record(summary=F.lit(True), e=null_v, a=null_v, kind=F.lit("summary")))).alias("_s"))
@@ -414,7 +418,7 @@ def api_response_validation(spark: SparkSession, root: str) -> DataFrame:
     status = (F.when(~F.col("_has"), "broken")
               .when(F.col("status_ok") & F.col("body_valid") & F.coalesce(F.col("schema_valid"), F.lit(True))
                     & (diffs == 0), "passed").otherwise("failed"))
-    return per_request.select("request_id", "endpoint", status.alias("status"), "status_ok", "body_valid",
+    return per_request.join(judged, "request_id", "left").select("request_id", "endpoint", status.alias("status"), "status_ok", "body_valid",
                               "schema_valid", diffs.alias("differences"), p1.alias("p1_differences"))
 
 

@@ -57,6 +57,9 @@ JOBS = {
     "check_message": api.check_message,
     "check_json_schema": api.check_json_schema,
     "check_required_keys": api.check_required_keys,
+    "response_schema_drift": api.response_schema_drift,
+    "unchecked_schema_keywords": api.unchecked_schema_keywords,
+    "endpoint_field_profile": api.endpoint_field_profile,
     "json_diff": api.json_diff,
     "assign_priority": api.assign_priority,
     "response_differences": api.response_differences,
