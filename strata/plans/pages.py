@@ -18,6 +18,7 @@ from strata.functions.dates import parse_page_date
 from strata.functions.dates import parse_period_end as period_end_of
 from strata.functions.urls import normalize_url as _normalize_url
 from strata.functions.urls import url_path_part
+from strata.operators.temporal import latest_per_key
 from strata.plans import wells as W
 from strata.session import ensure_checkpoint_dir
 from strata.sources.results_store import append_check_results
@@ -146,28 +147,30 @@ def select_version(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(shown_no == F.col("version_no"), F.lit(False)).alias("shown_matches"))
 
 
-def _checks(pages: DataFrame, fields, expected_of) -> DataFrame:
-    """One row per page and field: ``snapshot_id, field, status, expected, actual``.
+def _checks(pages: DataFrame, fields, expected_of, keys=("snapshot_id",), skipped: Column | None = None) -> DataFrame:
+    """One row per page and field: ``keys, field, status, expected, actual``.
 
     Fields become rows first, so one status expression serves them all.
+    ``skipped`` marks pages that have nothing to check.
     """
+    skipped = F.lit(False) if skipped is None else skipped
     specs = []
     for field, label in fields:
         expected, missing = expected_of(field)
         specs.append(F.struct(F.lit(field).alias("field"), F.lit(label).alias("label"),
                               expected.alias("expected"), missing.alias("missing"),
                               F.lit(field in DATE_FIELDS).alias("is_date")))
-    rows = pages.select("snapshot_id", "fields", F.inline(F.array(*specs)))
+    rows = pages.select(*keys, "fields", skipped.alias("skipped"), F.inline(F.array(*specs)))
     hit = F.filter("fields", lambda x: x["label"] == F.col("label"))
     present = F.size(hit) > 0
     actual = F.when(present, hit[0]["value"])
-    staged = rows.select("snapshot_id", "field", "expected", "is_date", actual.alias("actual"),
+    staged = rows.select(*keys, "skipped", "field", "expected", "is_date", actual.alias("actual"),
                          (F.col("missing") | ~present | F.col("expected").isNull()).alias("broken"))
     same = F.when(F.col("is_date"), parse_page_date(F.col("actual")) == parse_page_date(F.col("expected"))) \
         .otherwise(F.col("actual") == F.col("expected"))
-    status = (F.when(F.col("broken"), F.lit("broken"))
+    status = (F.when(F.col("skipped"), F.lit("skipped")).when(F.col("broken"), F.lit("broken"))
               .when(F.coalesce(same, F.lit(False)), F.lit("passed")).otherwise(F.lit("failed")))
-    return staged.select("snapshot_id", "field", status.alias("status"), "expected", "actual")
+    return staged.select(*keys, "field", status.alias("status"), "expected", "actual")
 
 
 def header_field_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +211,47 @@ def milestone_date_check(spark: SparkSession, root: str) -> DataFrame:
     return _checks(x, MILESTONE_FIELDS, expected_of)
 
 
+def _panel_versions(tb: Tables) -> DataFrame:
+    """The panels of stored pages with the number of the version each was shown for."""
+    panels = tb.version_panels.select("*", H.version_number("version_label").alias("version_no"))
+    return panels.where("version_no is not null")
+
+
+def version_field_reconciliation_all_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten header fields of every version that a page lists against the tables.
+
+    A version's panel is the one shown last. Versions that were listed but
+    never selected have none and are skipped.
+    """
+    tb = Tables(spark, root)
+    names = F.transform(version_labels(F.col("options")), lambda label: H.version_number(label["name"]))
+    listed = read_pages(tb.page_snapshots).select("snapshot_id", "uwi", F.explode(F.array_distinct(names)).alias("version_no"))
+    panels = latest_per_key(_panel_versions(tb), ["snapshot_id", "version_no"], [F.col("captured_at"), F.col("panel_id")], keep=["html"])
+    shown = panels.select("snapshot_id", "version_no", H.label_values(H.visible_markup("html")).alias("fields"), F.lit(True).alias("_panel"))
+    tables = _shown_wells(tb)
+    fields = HEADER_FIELDS + MILESTONE_FIELDS
+    spans = {"first_production_date", "last_production_date"}
+    header = W.header_of(tables[0], tables[2]).select("uwi", *[F.col(f).alias("_" + f) for f, _ in fields if f not in spans])
+    timeline = W.timeline_of(*tables).select("uwi", "version_no", *[F.col(f).alias("_" + f) for f in sorted(spans)], F.lit(True).alias("_known"))
+    x = (listed.where("version_no is not null").join(shown, ["snapshot_id", "version_no"], "left")
+         .join(timeline, ["uwi", "version_no"], "left").join(header, "uwi", "left"))
+    return _checks(x, fields, lambda field: (F.when(F.col("_known"), F.col("_" + field)), F.col("_known").isNull()),
+                   keys=("snapshot_id", "version_no"), skipped=F.col("_panel").isNull())
+
+
+def version_page_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many pages have shown each recorded version of the wells that pages ask about, and when last."""
+    tb = Tables(spark, root)
+    captured = tb.page_snapshots.select("snapshot_id", H.strip_ws("uwi").alias("uwi"), "captured_at")
+    selected = read_pages(tb.page_snapshots).select("snapshot_id", H.version_number("shown").alias("version_no"))
+    shown = selected.where("version_no is not null").union(_panel_versions(tb).select("snapshot_id", "version_no")).distinct()
+    counted = shown.join(captured, "snapshot_id").groupBy("uwi", "version_no").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.max("captured_at").alias("last_shown"))
+    timeline = W.timeline_of(*_shown_wells(tb)).select("uwi", "version_no", "version_name")
+    return timeline.join(counted, ["uwi", "version_no"], "left").select(
+        "uwi", "version_no", "version_name", F.coalesce("snapshots", F.lit(0)).alias("snapshots"), "last_shown")
+
+
 def field_mismatch_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each displayed header field disagrees with the tables."""
     rows = header_field_reconciliation(spark, root).unionByName(milestone_date_check(spark, root))

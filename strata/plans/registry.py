@@ -21,6 +21,7 @@ JOBS = {
     "well_header": wells.well_header,
     "well_header_as_of": wells.well_header_as_of,
     "version_timeline": wells.version_timeline,
+    "expected_version_headers": wells.expected_version_headers,
     "well_attribute_changes": wells.well_attribute_changes,
     "empty_placeholder": wells.empty_placeholder,
     "missing_wells": wells.missing_wells,
@@ -44,6 +45,7 @@ JOBS = {
     "result_rollup": reports.result_rollup,
     "failure_categories": reports.failure_categories,
     "run_history": reports.run_history,
+    "run_status_changes": reports.run_status_changes,
     "flaky_checks": reports.flaky_checks,
     "failure_streaks": reports.failure_streaks,
     "daily_check_trend": reports.daily_check_trend,
@@ -84,6 +86,8 @@ JOBS = {
     "header_field_reconciliation": pages.header_field_reconciliation,
     "milestone_date_check": pages.milestone_date_check,
     "field_mismatch_rates": pages.field_mismatch_rates,
+    "version_field_reconciliation_all_versions": pages.version_field_reconciliation_all_versions,
+    "version_page_coverage": pages.version_page_coverage,
     "version_list_reconciliation": pages.version_list_reconciliation,
     "well_verification_summary": pages.well_verification_summary,
     "stream_status_counts": incremental.stream_status_counts,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,22 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.struct("run_start", "run_id", "status"))["status"].alias("last_status"))
 
 
+def run_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each run newly broke or fixed: results that differ from the same check's previous one.
+
+    Skipped and unknown results say nothing, so the last real result before
+    them carries on. Runs are in the order of their first start, then id. A
+    check has one result in a run, so its window is as long as there are runs.
+    """
+    execs = _execs(spark, root)
+    told = run_results(execs, keep=()).where(F.col("status").isin("passed", "failed", "broken"))
+    earlier = Window.partitionBy("check_id").orderBy("run_start", "run_id")
+    return (told.join(run_starts(execs), "run_id")
+            .select("run_id", "check_id", "status", F.lag("status").over(earlier).alias("previous_status"),
+                    F.lag("run_id").over(earlier).alias("previous_run_id"))
+            .where("status <> previous_status"))
+
+
 def flaky_checks(spark: SparkSession, root: str) -> DataFrame:
     """Checks that both failed and passed within the same run."""
     ex = _execs(spark, root)
@@ -186,7 +202,8 @@ def store_check_results(spark: SparkSession, root: str, out_dir: str | None = No
         "duration_ms", F.col("stop_ms") - F.col("start_ms"))
     (execs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
-    return read_stored_results(spark, path)
+    # The store may hold runs that have left the input since.
+    return read_stored_results(spark, path).join(execs.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def read_stored_results(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from strata.operators import versions as V
 from strata.operators.skew import row_numbers
 from strata.operators.spans import activity_span as _activity_span
 from strata.operators.spans import spans_at
-from strata.operators.temporal import latest_per_key, revision_rank, snapshot_as_of
+from strata.operators.temporal import key_filter, latest_per_key, revision_rank, snapshot_as_of
 from strata.sources.tables import Tables
 
 WELL_ATTRIBUTES = ["lease_name", "well_number", "current_operator", "hole_direction", "status",
@@ -142,6 +142,28 @@ def timeline_of(wells: DataFrame, wells_history: DataFrame, production: DataFram
     return _timeline_select(out, first, last)
 
 
+def expected_version_headers(spark: SparkSession, root: str, uwis: list[str] | None = None) -> DataFrame:
+    """The full header that a page should show for each version of the chosen wells.
+
+    Chosen keys, and the ids they stand for, become ``IN`` filters that reach
+    the scans of all four tables, so only these wells' rows are read. A key
+    without a well gives one row with nothing else filled. By default the 20
+    smallest keys and one that no well has.
+    """
+    tb = Tables(spark, root)
+    if uwis is None:
+        uwis = [r.uwi for r in tb.wells.select("uwi").orderBy("uwi").limit(20).collect()] + ["0000000000"]
+    chosen = sorted(set(uwis))
+    wells = key_filter(tb.wells, "uwi", chosen)
+    ids = [r.id for r in wells.select("id").collect()]
+    tables = (wells, key_filter(tb.wells_history, "uwi", chosen), key_filter(tb.well_production_records, "well_id", ids),
+              key_filter(tb.well_production_records_history, "well_id", ids))
+    header = header_of(tables[0], tables[2]).drop("first_production_date", "last_production_date")
+    asked = spark.createDataFrame([(uwi,) for uwi in chosen], "uwi string")
+    return asked.join(timeline_of(*tables).join(header, "uwi"), "uwi", "left").select(
+        "uwi", "version_no", "version_name", "date_range", *header.columns[1:], "first_production_date", "last_production_date")
+
+
 def _timeline_select(out: DataFrame, first, last) -> DataFrame:
     return out.select(
         "uwi", "version_no",

@@ -87,6 +87,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("captured_at", T.TimestampType()),
         T.StructField("html", T.StringType()),
     ]),
+    "version_panels": T.StructType([
+        T.StructField("panel_id", T.LongType()),
+        T.StructField("snapshot_id", T.LongType()),
+        T.StructField("version_label", T.StringType()),
+        T.StructField("captured_at", T.TimestampType()),
+        T.StructField("html", T.StringType()),
+    ]),
     "check_results": T.StructType([
         T.StructField("run_id", T.StringType()),
         T.StructField("check_id", T.StringType()),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from strata.plans import pages
+from strata.plans import pages, wells
 from strata.plans.registry import reference_sql
 from tests import page_reference as P
 from tests.frames import duck_query
@@ -198,3 +198,74 @@ def test_summaries_add_up(spark, root):
                  and f[1] in {x for x, _ in pages.HEADER_FIELDS})
         assert (r.list_failed, r.field_failed) == (lf, ff)
         assert r.verdict == ("failed" if lf + ff else ("broken" if r.broken else "passed"))
+
+
+def _listed_numbers(tree):
+    names = [text.split(" (", 1)[0] for text in P.options(tree) or []]
+    return {_num(name) for name in names if name and not name.startswith("(")} - {None}
+
+
+def _value(value):
+    return None if value is None or value != value else value
+
+
+def test_version_field_reconciliation_all_versions(spark, root, world):
+    header, timeline, snaps = world
+    versions = {(r["uwi"], r["version_no"]): r for r in timeline}
+    panels = {}
+    for row in sorted(load(root, "version_panels"), key=lambda r: (r["captured_at"], r["panel_id"])):
+        panels[row["snapshot_id"], _num(row["version_label"])] = P.parse(row["html"])
+    spans = {"first_production_date", "last_production_date"}
+    expected = []
+    for row, tree in snaps:
+        uwi = P.strip(row["uwi"])
+        for n in _listed_numbers(tree):
+            version, panel = versions.get((uwi, n)), panels.get((row["snapshot_id"], n))
+            for field, label in pages.HEADER_FIELDS + pages.MILESTONE_FIELDS:
+                want = _value((version if field in spans else header[uwi])[field]) if version else None
+                shown = [value for name, value in P.fields(panel) if name == label] if panel else []
+                actual = shown[0] if shown else None
+                status = "skipped" if panel is None else _status(field, want, actual, not shown or want is None, pages.DATE_FIELDS)
+                expected.append((row["snapshot_id"], n, field, status, want, actual))
+    got = [tuple(r) for r in pages.version_field_reconciliation_all_versions(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert {r[3] for r in got} == {"passed", "failed", "broken", "skipped"}
+
+
+def test_version_page_coverage(spark, root, world):
+    _, timeline, snaps = world
+    shown, asked = {}, {P.strip(row["uwi"]) for row, _ in snaps}
+    panels = {}
+    for row in load(root, "version_panels"):
+        panels.setdefault(row["snapshot_id"], set()).add(_num(row["version_label"]))
+    for row, tree in snaps:
+        for n in {_num(P.selected(tree))} | panels.get(row["snapshot_id"], set()):
+            shown.setdefault((P.strip(row["uwi"]), n), []).append(row["captured_at"].replace(tzinfo=None))
+    expected = {}
+    for version in timeline:
+        times = shown.get((version["uwi"], version["version_no"]), [])
+        if version["uwi"] in asked:
+            expected[version["uwi"], version["version_no"]] = (version["version_name"], len(times), max(times, default=None))
+    rows = pages.version_page_coverage(spark, root).selectExpr("uwi", "version_no", "version_name", "snapshots", "cast(to_utc_timestamp(last_shown, current_timezone()) as timestamp_ntz) as t").collect()
+    assert {(r.uwi, r.version_no): (r.version_name, r.snapshots, r.t) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_expected_version_headers(spark, root, world):
+    header, timeline, _ = world
+    unchanging = ["well_name", "current_operator", "hole_direction", "well_status", "permit_date", "spud_date", "rig_release_date", "completion_date"]
+
+    def rows(uwis):
+        return {(v["uwi"], v["version_no"], v["version_name"], v["date_range"], *[_value(header[v["uwi"]][c]) for c in unchanging],
+                 v["first_production_date"], v["last_production_date"]) for v in timeline if v["uwi"] in uwis}
+
+    smallest = sorted(header)[:20]
+    found = [tuple(r) for r in wells.expected_version_headers(spark, root).collect()]
+    assert set(found) == rows(smallest) | {("0000000000", *[None] * 13)} and len(found) == len(set(found))
+    few = wells.expected_version_headers(spark, root, [smallest[3], smallest[1], smallest[3]])
+    assert {tuple(r) for r in few.collect()} == rows([smallest[1], smallest[3]])
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert all("PushedFilters: [" in line and "In(" in line for line in plan.splitlines() if "FileScan parquet" in line or "PushedFilters" in line and "wells" in line)
+
+
+def test_unknown_wells_have_no_header(spark, root):
+    assert [tuple(r) for r in wells.expected_version_headers(spark, root, ["x"]).collect()] == [("x", *[None] * 13)]
