@@ -129,25 +129,39 @@ def key_filter(df: DataFrame, key: str, keys=None) -> DataFrame:
 
 # A range written as text: an opening bracket, two quoted or bare bounds and
 # a closing bracket, an empty bound meaning unbounded.
-_RANGE = r'^\s*([\[(])\s*"?([^",]*)"?\s*,\s*"?([^",\])]*)"?\s*([\])])\s*$'
+_RANGE = r'^\s*[\[(]\s*("?)([^",]*)\1\s*,\s*("?)([^",\])]*)\3\s*[\])]\s*$'
 
 
-def period_bounds(text) -> Column:
-    """``struct(sys_from, sys_to)`` of an exported range such as
+def read_period(text) -> Column:
+    """``struct(sys_from, sys_to, is_range)`` of an exported range such as
     ``["2024-12-06 00:10:57.634736+00","2024-12-08 07:42:28.497023+00")``.
 
-    An empty or ``infinity`` upper bound is NULL (open); text that is not a
-    range gives NULL bounds.
+    An absent or infinite bound is NULL, and so are both bounds of ``empty``.
+    A bound may have any UTC offset; without one it is in UTC. ``is_range`` is
+    false, and both bounds are NULL, for other text and for a range that ends
+    before it starts. Either kind of bracket gives the same bounds.
     """
     t = F.col(text) if isinstance(text, str) else text
-    lo = F.regexp_extract(t, _RANGE, 2)
-    hi = F.regexp_extract(t, _RANGE, 3)
 
-    def ts(s):
+    def bound(group: int) -> tuple[Column, Column]:
+        s = F.trim(F.regexp_extract(t, _RANGE, group))
+        absent = F.lower(s).isin("", "infinity", "-infinity")
         s = F.regexp_replace(s, r"([+-]\d\d)$", "$1:00")
-        return F.when((s != "") & ~F.lower(s).isin("infinity", "-infinity"), F.try_to_timestamp(s))
+        # A date's last digits look like an offset: only a time can have one.
+        s = F.when(F.contains(s, F.lit(":")), F.when(s.rlike(r"[+-]\d\d:\d\d$"), s).otherwise(F.concat(s, F.lit("+00:00"))))
+        at = F.when(~absent, F.try_to_timestamp(s))
+        return at, absent | at.isNotNull()
+
+    (start, start_ok), (end, end_ok) = bound(2), bound(4)
+    empty = F.lower(F.trim(t)) == "empty"
+    ok = F.coalesce(empty | (t.rlike(_RANGE) & start_ok & end_ok & F.coalesce(start <= end, F.lit(True))), F.lit(False))
+    return F.struct(F.when(ok & ~empty, start).alias("sys_from"), F.when(ok & ~empty, end).alias("sys_to"), ok.alias("is_range"))
 
-    return F.struct(ts(lo).alias("sys_from"), ts(hi).alias("sys_to"))
+
+def period_bounds(text) -> Column:
+    """``struct(sys_from, sys_to)`` of a range written as text, both NULL if it is none (see :func:`read_period`)."""
+    period = read_period(text)
+    return F.struct(period["sys_from"].alias("sys_from"), period["sys_to"].alias("sys_to"))
 
 
 def as_of_join(probes: DataFrame, current: DataFrame, history: DataFrame, on: str, fact_key: str,

@@ -62,7 +62,7 @@ def _pages(spark, root) -> DataFrame:
     return read_pages(Tables(spark, root).page_snapshots)
 
 
-def _shown_wells(tb: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def shown_wells(tb: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The four well tables, reduced to the wells that stored pages show."""
     return wells_of_pages(tb.page_snapshots, tb.wells, tb.wells_history, tb.well_production_records,
                           tb.well_production_records_history)
@@ -176,7 +176,7 @@ def _checks(pages: DataFrame, fields, expected_of, keys=("snapshot_id",), skippe
 def header_field_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Six header fields of each page's selected version against the tables."""
     tb = Tables(spark, root)
-    tables = _shown_wells(tb)
+    tables = shown_wells(tb)
     return reconcile_header_fields(tb.page_snapshots, W.header_of(tables[0], tables[2]), W.timeline_of(*tables))
 
 
@@ -224,15 +224,20 @@ def version_field_reconciliation_all_versions(spark: SparkSession, root: str) ->
     never selected have none and are skipped.
     """
     tb = Tables(spark, root)
+    tables = shown_wells(tb)
+    return reconcile_version_fields(tb, W.header_of(tables[0], tables[2]), W.timeline_of(*tables))
+
+
+def reconcile_version_fields(tb: Tables, header: DataFrame, timeline: DataFrame) -> DataFrame:
+    """:func:`version_field_reconciliation_all_versions` for a given header and timeline."""
     names = F.transform(version_labels(F.col("options")), lambda label: H.version_number(label["name"]))
     listed = read_pages(tb.page_snapshots).select("snapshot_id", "uwi", F.explode(F.array_distinct(names)).alias("version_no"))
     panels = latest_per_key(_panel_versions(tb), ["snapshot_id", "version_no"], [F.col("captured_at"), F.col("panel_id")], keep=["html"])
     shown = panels.select("snapshot_id", "version_no", H.label_values(H.visible_markup("html")).alias("fields"), F.lit(True).alias("_panel"))
-    tables = _shown_wells(tb)
     fields = HEADER_FIELDS + MILESTONE_FIELDS
     spans = {"first_production_date", "last_production_date"}
-    header = W.header_of(tables[0], tables[2]).select("uwi", *[F.col(f).alias("_" + f) for f, _ in fields if f not in spans])
-    timeline = W.timeline_of(*tables).select("uwi", "version_no", *[F.col(f).alias("_" + f) for f in sorted(spans)], F.lit(True).alias("_known"))
+    header = header.select("uwi", *[F.col(f).alias("_" + f) for f, _ in fields if f not in spans])
+    timeline = timeline.select("uwi", "version_no", *[F.col(f).alias("_" + f) for f in sorted(spans)], F.lit(True).alias("_known"))
     x = (listed.where("version_no is not null").join(shown, ["snapshot_id", "version_no"], "left")
          .join(timeline, ["uwi", "version_no"], "left").join(header, "uwi", "left"))
     return _checks(x, fields, lambda field: (F.when(F.col("_known"), F.col("_" + field)), F.col("_known").isNull()),
@@ -247,7 +252,7 @@ def version_page_coverage(spark: SparkSession, root: str) -> DataFrame:
     shown = selected.where("version_no is not null").union(_panel_versions(tb).select("snapshot_id", "version_no")).distinct()
     counted = shown.join(captured, "snapshot_id").groupBy("uwi", "version_no").agg(
         F.count(F.lit(1)).alias("snapshots"), F.max("captured_at").alias("last_shown"))
-    timeline = W.timeline_of(*_shown_wells(tb)).select("uwi", "version_no", "version_name")
+    timeline = W.timeline_of(*shown_wells(tb)).select("uwi", "version_no", "version_name")
     return timeline.join(counted, ["uwi", "version_no"], "left").select(
         "uwi", "version_no", "version_name", F.coalesce("snapshots", F.lit(0)).alias("snapshots"), "last_shown")
 
@@ -277,7 +282,7 @@ def _expected_lists(timeline: DataFrame) -> DataFrame:
 def version_list_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Does each page list exactly the expected versions, labels and ranges in order?"""
     tb = Tables(spark, root)
-    return reconcile_version_lists(tb.page_snapshots, tb.wells, W.timeline_of(*_shown_wells(tb)))
+    return reconcile_version_lists(tb.page_snapshots, tb.wells, W.timeline_of(*shown_wells(tb)))
 
 
 def reconcile_version_lists(snapshots: DataFrame, wells: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -308,7 +313,7 @@ def well_verification_summary(spark: SparkSession, root: str) -> DataFrame:
     Both checks use the same timeline, which is computed once.
     """
     tb = Tables(spark, root)
-    tables = _shown_wells(tb)
+    tables = shown_wells(tb)
     ensure_checkpoint_dir(spark)
     timeline = W.timeline_of(*tables).checkpoint()
     lists = reconcile_version_lists(tb.page_snapshots, tables[0], timeline)

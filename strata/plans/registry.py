@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from strata.plans import api, incremental, pages, production, reports, wells
+from strata.plans import api, incremental, pages, production, reports, verification, wells
 from strata.sources import catalog
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -90,6 +90,7 @@ JOBS = {
     "version_page_coverage": pages.version_page_coverage,
     "version_list_reconciliation": pages.version_list_reconciliation,
     "well_verification_summary": pages.well_verification_summary,
+    "verification_run": verification.verification_run,
     "stream_status_counts": incremental.stream_status_counts,
     "stream_response_checks": incremental.stream_response_checks,
     "stream_page_reconciliation": incremental.stream_page_reconciliation,
