@@ -263,6 +263,14 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    kept = near_copies(docs).where("doc_id <=> component_id").select("doc_id").distinct().withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat its id and text one stays; rows that share its id but
+    not its text all stay.
+    """
+    kept = near_copies(docs).where("doc_id <=> component_id").groupBy("doc_id").count()
+
+    def rows(which: str) -> DataFrame:
+        return docs.alias("docs").join(kept.where(which).alias("kept"), F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
+
+    return rows("count = 1").unionByName(rows("count > 1").dropDuplicates(["doc_id", "text"]))
