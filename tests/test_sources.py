@@ -35,10 +35,10 @@ def test_named_query_binds_parameters(spark, mid_root):
     assert [r.uwi for r in one] == [uwi]
     import datetime as dt
     t = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-    got = {(r.well_id, r.first_production_date, r.last_production_date)
-           for r in run_named_query(spark, mid_root, "historical_production_dates", t=t).collect()}
-    want = {(r.well_id, r.first_date, r.last_date) for r in wells.activity_span_as_of(spark, mid_root).collect()}
-    assert got == want
+    got = {r.uwi for r in run_named_query(spark, mid_root, "recently_changed_wells", t=t).collect()}
+    assert got == {r.uwi for r in read_table(spark, mid_root, "wells").where(F.col("sys_from") > F.lit(t)).collect()} and got
+    with pytest.raises(ValueError, match="needs the parameter t"):
+        run_named_query(spark, mid_root, "recently_changed_wells")
 
 
 def test_unknown_query_is_an_error(spark, mid_root):
