@@ -1,13 +1,13 @@
 """Keeping a stored version timeline current.
 
-The store holds the timeline rows, bucketed by well key, and the
-high-water mark: the latest system time seen in the four tables when it
-was last refreshed. A refresh finds the wells *touched* since then - any of
-their rows in the four tables starts or ends after the mark - recomputes
-only their timelines and replaces their rows (versions that no longer exist
-disappear with them). The first refresh, or one with ``full=True``,
-rebuilds everything. Rows are written before the new mark, so a refresh
-interrupted in between is simply redone.
+The store holds the timeline rows, bucketed by well key, a digest of each
+well's rows in the four tables, and the high-water mark: the latest system time
+seen when it was last refreshed. A refresh finds the wells *touched* since then
+- their digest is another one, so rows count that arrive late with an earlier
+time, too - recomputes only their timelines and replaces their rows (versions
+that no longer exist disappear with them). The first refresh, or one with
+``full=True``, rebuilds everything. Rows are written before digests and mark,
+so a refresh interrupted in between is simply redone.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from strata.plans.wells import timeline_of
 from strata.streaming.store import exists, read_live, replace_buckets
 
 MARK_FILE = "_high_water_mark"
+DIGESTS = "well_digests"
 
 
 def _mark_path(store: str) -> str:
@@ -43,21 +44,27 @@ def _latest_time(*frames: DataFrame):
     return union.agg(F.max("t")).first()[0]
 
 
-def touched_wells(wells, wells_history, production, production_history, mark) -> DataFrame:
-    """Keys of wells with a row starting or ending after ``mark``."""
-    after = F.lit(mark)
+def well_digests(wells: DataFrame, wells_history: DataFrame, production: DataFrame, production_history: DataFrame) -> DataFrame:
+    """``uwi`` and a digest of all its rows, whatever their order; production rows count for live wells.
 
-    def changed(df):
-        cond = F.col("sys_from") > after
-        if "sys_to" in df.columns:
-            cond = cond | (F.col("sys_to") > after)
-        return df.where(cond)
+    Rows are hashed and summed where they are read, so only a few numbers for
+    each well are shuffled.
+    """
+    def summed(rows: DataFrame, key: str, table: int) -> DataFrame:
+        number = F.xxhash64(F.lit(table), *rows.columns).cast("decimal(20,0)")
+        return rows.groupBy(key).agg(F.sum(number).alias("digest"), F.count(F.lit(1)).alias("rows"))
 
-    by_key = changed(wells).select("uwi").unionByName(changed(wells_history).select("uwi"))
-    ids = (changed(production).select("well_id").unionByName(changed(production_history).select("well_id"))
-           .distinct())
-    by_prod = wells.join(ids, wells["id"] == ids["well_id"], "inner").select("uwi")
-    return by_key.unionByName(by_prod).distinct()
+    own = summed(wells, "uwi", 1).unionByName(summed(wells_history, "uwi", 2))
+    facts = summed(production, "well_id", 3).unionByName(summed(production_history, "well_id", 4))
+    facts = facts.join(wells.select("uwi", F.col("id").alias("well_id")), "well_id").drop("well_id")
+    return own.unionByName(facts).groupBy("uwi").agg(F.sum("digest").alias("digest"), F.sum("rows").alias("rows"))
+
+
+def touched_wells(digests: DataFrame, known: DataFrame) -> DataFrame:
+    """Keys of wells whose digest is new, another one or gone."""
+    pairs = digests.alias("new").join(known.alias("old"), "uwi", "full")
+    same = F.col("new.digest").eqNullSafe(F.col("old.digest")) & F.col("new.rows").eqNullSafe(F.col("old.rows"))
+    return pairs.where(~same).select("uwi")
 
 
 def refresh(spark: SparkSession, store: str, wells: DataFrame, wells_history: DataFrame,
@@ -65,10 +72,12 @@ def refresh(spark: SparkSession, store: str, wells: DataFrame, wells_history: Da
     """Bring the stored timeline up to date with the given tables; returns the touched keys."""
     mark = None if full else read_mark(spark, store)
     new_mark = _latest_time(wells, wells_history, production, production_history)
-    if mark is None:
+    digests = well_digests(wells, wells_history, production, production_history).checkpoint(eager=True)
+    digests_path = os.path.join(store, DIGESTS)
+    if mark is None or not exists(spark, digests_path):
         touched = wells.select("uwi").unionByName(wells_history.select("uwi")).distinct()
     else:
-        touched = touched_wells(wells, wells_history, production, production_history, mark)
+        touched = touched_wells(digests, spark.read.schema(digests.schema).parquet(digests_path))
     touched = touched.checkpoint(eager=True)
     live = wells.join(touched, "uwi", "left_semi")
     ids = live.select(F.col("id").alias("well_id"))
@@ -82,6 +91,7 @@ def refresh(spark: SparkSession, store: str, wells: DataFrame, wells_history: Da
 
     empty = rows.limit(0)
     replace_buckets(spark, os.path.join(store, "rows"), empty, ["uwi"], merge, touched=touched)
+    digests.write.mode("overwrite").parquet(digests_path)
     if new_mark is not None:
         spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("overwrite").parquet(_mark_path(store))
     return touched

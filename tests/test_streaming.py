@@ -138,3 +138,20 @@ def test_timeline_refresh_over_growing_tables(spark, mid_root, odd_root, scale):
     timeline_refresh.refresh(spark, store, tb.wells, tb.wells_history, tb.well_production_records,
                              tb.well_production_records_history)
     assert _rows(timeline_refresh.read_timeline(spark, store)) == _rows(wells.version_timeline(spark, root))
+
+
+def test_timeline_refresh_sees_rows_that_arrive_late(spark, small_root):
+    """Rows with times long past, a repeated one and a deleted well change only their own wells."""
+    from pyspark.sql import functions as F
+    tb = Tables(spark, small_root)
+    store = tempfile.mkdtemp(prefix="strata-timeline-")
+    production, history = tb.well_production_records, tb.well_production_records_history
+    late = F.expr("record_id % 7 = 3")
+    gone = tb.wells.orderBy("uwi").first().uwi
+    timeline_refresh.refresh(spark, store, tb.wells, tb.wells_history, production.where(~late), history)
+    late_wells = {r.uwi for r in tb.wells.join(production.where(late), F.col("id") == F.col("well_id")).select("uwi").distinct().collect()}
+    tables = (tb.wells.where(F.col("uwi") != gone), tb.wells_history, production, history)
+    touched = {r.uwi for r in timeline_refresh.refresh(spark, store, *tables).collect()}
+    assert touched == late_wells | {gone} and len(touched) < tb.wells.count()
+    assert _rows(timeline_refresh.read_timeline(spark, store)) == _rows(timeline_of(*tables))
+    assert timeline_refresh.refresh(spark, store, *tables).count() == 0
