@@ -139,7 +139,7 @@ def select_version(spark: SparkSession, root: str) -> DataFrame:
     """Match each page's requested version to the well's timeline by number."""
     p = _pages(spark, root).select("snapshot_id", "uwi", H.version_number("requested_version").alias("version_no"),
                                    "shown")
-    tl = W.timeline_of(*_shown_wells(Tables(spark, root))).select("uwi", "version_no", "version_name")
+    tl = W.timeline_of(*shown_wells(Tables(spark, root))).select("uwi", "version_no", "version_name")
     out = p.join(tl, ["uwi", "version_no"], "left")
     shown_no = H.version_number("shown")
     return out.select("snapshot_id", "version_no", F.col("version_name").isNotNull().alias("found"),
