@@ -8,11 +8,14 @@ at most, so they agree in many. A document therefore sends only its largest
 parts, one more than differences can spoil, and ``SPARE`` others.
 
 In each bucket of equal signatures all documents are compared with the first,
-not all with all. Links join documents to components; buckets that lie in one
-component are done. In the few others the first document goes and the next
-ones lead, eight times as many each time.
-A very large bucket only concerns documents with several such signatures: any
-similar pair shares ``SPARE`` signatures or more, so others meet elsewhere.
+not all with all, and links join them to components. Most buckets then lie in
+one component. In the others, documents that still share ``SPARE`` signatures
+with another component meet a second time, by their rarest shingles: two sets
+that are similar share one of the rarest fifth of each, and what is left from
+there on bounds what they can share. A passage that many texts have comes last
+in this order and brings nobody together. Again documents are first compared
+with one of each bucket, another one in each round, and only then with those
+of other components.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import id_filter, id_slot, in_filter, stored
@@ -33,6 +36,7 @@ LARGE_BUCKET = 64
 LEAST_SHINGLES = 16
 SMALL = 64
 SPARE = 8
+LEADER_ROUNDS = 3
 MAP_BITS = 2048
 
 
@@ -218,6 +222,58 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
         links = links.select("a", "b")
 
 
+def _of_open(rows: DataFrame) -> DataFrame:
+    """The rows (mark, component, ...) of buckets that more than one component is in."""
+    open_marks = rows.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("mark")
+    return rows.join(open_marks, "mark")
+
+
+def _with_leaders(rows: DataFrame, order: str) -> DataFrame:
+    """Pairs (a, b) of every node in an open bucket with the bucket's first by ``order``."""
+    rows = stored(_of_open(rows), "open-buckets")
+    first = rows.groupBy("mark").agg(F.min_by(F.struct("node", "component", "size"), F.expr(order)).alias("first"))
+    pairs = rows.join(first, "mark").where("component <> first.component").where(f"100 * least(size, first.size) >= {PERCENT} * greatest(size, first.size)")
+    return pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _open_nodes(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes that may be similar to one of another component: they share ``SPARE`` signatures of a band with it, or are small."""
+    rows = _of_open(buckets.join(labels, "node"))
+    return rows.groupBy("node", F.expr("mark & 31")).agg(F.count("*").alias("shared"), F.max("size").alias("size")).where(f"shared >= {SPARE} or size < {LEAST_SHINGLES}").select("node").distinct()
+
+
+def _rare_shingles(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(mark, node, size, rest): the shingles of ``nodes`` that can be the rarest one shared with a similar node.
+
+    ``rest`` counts the shingles of the node that are at least as common, this
+    one included: no more can be shared if this is the rarest.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, starts in text_slices(batch, "text"):
+                sets = list(shingle_sets(data, starts, WORDS))
+                counts = [len(found) for found in sets]
+                nodes = np.repeat(rows.column("node").to_numpy(), counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(nodes), pa.array(np.repeat(counts, counts))], ["mark", "node", "size"])
+
+    rows = stored(texts.join(nodes, "node").select("node", "text").mapInArrow(split, "mark bigint, node bigint, size bigint"), "shingles")
+    counts = rows.groupBy("mark").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), F.desc("mark")))
+    return rows.join(counts, "mark").select("mark", "node", "size", rest.alias("rest")).where(f"100 * rest >= {PERCENT} * size")
+
+
+def _between_components(rare: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that have enough shingles left from a shared one on."""
+    rows = stored(_of_open(rare.join(labels.drop("size"), "node")), "open-shingles")
+    small, large = (rows.select("mark", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "rest", "component"))) for side in ("a", "b"))
+    # the smaller set of a similar pair lacks the least
+    small = small.where(f"{100 + PERCENT} * rest_a >= {2 * PERCENT} * size_a")
+    pairs = small.join(large, "mark").where("component_a <> component_b and (size_a, node_a) < (size_b, node_b)")
+    pairs = pairs.where(f"{100 + PERCENT} * least(rest_a, rest_b) >= {PERCENT} * (size_a + size_b)")
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -230,28 +286,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = stored(_texts(docs, sets, buckets), "candidate-texts")
     sizes = sets.groupBy("node").agg(F.max("n_shingles").alias("size"))
     labels = stored(buckets.select("node").distinct().join(sizes, "node").select("node", F.col("node").alias("component"), "size"), "labels")
-    leaders, tested = 1, None
-    while True:
-        rows = buckets.join(labels, "node")
-        open_marks = rows.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("mark")
-        rows = stored(rows.join(open_marks, "mark"), "open-buckets")
-        if rows.isEmpty():
-            break
-        first = rows.groupBy("mark", F.expr(f"pmod(xxhash64(node), {leaders})")).agg(F.min(F.struct("node", "component", "size")).alias("first")).select("mark", "first")
-        pairs = rows.join(first, "mark").where("component <> first.component").where(f"100 * least(size, first.size) >= {PERCENT} * greatest(size, first.size)")
-        pairs = pairs.groupBy(F.col("first.node").alias("a"), F.col("node").alias("b")).count()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        both_ways = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        tested = both_ways if tested is None else tested.union(both_ways)
-        best = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        labels = _joined(labels, _similar(best, texts))
-        names = _names(labels)
-        rest = pairs.join(best, ["a", "b"], "left_anti").join(names[0], "a").join(names[1], "b").where("of_a <> of_b").select("a", "b")
-        labels = _joined(labels, _similar(rest, texts))
-        buckets = rows.join(first.select("mark", F.col("first.node").alias("node")), ["mark", "node"], "left_anti").select("mark", "node")
-        leaders *= 8
+    labels = _joined(labels, _similar(_with_leaders(buckets.join(labels, "node"), "node"), texts))
+    rare = stored(_rare_shingles(texts, _open_nodes(buckets, labels)), "rare-shingles")
+    for turn in range(LEADER_ROUNDS):
+        labels = _joined(labels, _similar(_with_leaders(rare.join(labels.drop("size"), "node"), f"xxhash64(mark, node, {turn})"), texts))
+    labels = _joined(labels, _similar(_between_components(rare, labels), texts))
     members = sets.join(labels.drop("size"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return members.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
