@@ -8,7 +8,8 @@ longest common subsequence, and lines that both have are the template's and go.
 
 Markup that names its purpose comes first: lines in menus, footers, adverts,
 forms, comments and the like never count, and where a page marks its article,
-its text is that article. Articles that quote or copy each other stay whole.
+its text is that article, also in an element whose name says otherwise if no
+longer text is left without it. Articles that quote or copy each other stay whole.
 A form counts as text where it wraps the page rather than asks for input.
 """
 
@@ -42,6 +43,8 @@ _HOLDS_PARAGRAPHS = {"button", "caption", "object", "table", "td", "template", "
 #: Names in class, id or role of elements beside the text.
 BESIDE_TEXT = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_]\w+)*(?:\s|$)", re.I)
+#: Those among them that hold articles of others, such as comments and teasers.
+OTHERS_TEXT = re.compile(r"(?:^|\s)(?:ads?|advert\w*|comments?|disqus|newsletter|popup|promo|related|replies|respond|sponsor\w*|widget)(?:[-_]\w+)*(?:\s|$)", re.I)
 
 #: Pages that share this part of their characters, in common lines, are copies or nearly so.
 NEAR_COPY = 0.8
@@ -49,14 +52,14 @@ _RUN_BYTES = 1 << 24
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines, each with whether it stands in the marked article."""
+    """Collects a page's lines, each with how it stands in a marked article: 2 inside, 1 inside but in an element named like one beside the text, 0 outside."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = []  # name; what held before it: text, in the article, number of the form
-        self.lines: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, int, bool]] = []  # name; what held before it: text, in the article, number of the form, an article would be text
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
-        self.text, self.article, self.form = True, False, 0
+        self.text, self.article, self.form, self.may_be_text = True, 0, 0, True
         self.forms, self.wrappers = 0, {0}
 
     def end_line(self) -> None:
@@ -68,7 +71,7 @@ class _Lines(HTMLParser):
         """Ends the innermost open element of these names and all in it, unless one of ``within`` was opened since."""
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in names:
-                _, self.text, self.article, self.form = self.open[k]
+                _, self.text, self.article, self.form, self.may_be_text = self.open[k]
                 del self.open[k:]
                 return
             if self.open[k][0] in within:
@@ -85,18 +88,22 @@ class _Lines(HTMLParser):
             self.end_element({"p"}, _HOLDS_PARAGRAPHS)
         if tag in VOID:
             return
-        self.open.append((tag, self.text, self.article, self.form))
+        self.open.append((tag, self.text, self.article, self.form, self.may_be_text))
         if tag in PAGE_PARTS:
             self.wrappers.add(self.form)
         if tag == "form":
             self.forms += 1
             self.form = self.forms
+        names = [value for name, value in attrs if value and name in ("class", "id", "role")]
         if tag in ARTICLE:
-            self.article = True
-        elif tag in NOT_TEXT or (tag == "header" and not self.article) or (
-            tag not in ("html", "body") and any(BESIDE_TEXT.search(value) for name, value in attrs if value and name in ("class", "id", "role"))
-        ):
+            if not self.article:
+                self.article = 2 if self.text else 1
+                self.text = self.may_be_text
+        elif tag in NOT_TEXT or (tag == "header" and not self.article):
+            self.text = self.may_be_text = False
+        elif tag not in ("html", "body") and any(map(BESIDE_TEXT.search, names)):
             self.text = False
+            self.may_be_text &= not self.article and not any(map(OTHERS_TEXT.search, names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -115,8 +122,10 @@ def page_lines(html: str) -> tuple[list[str], bool]:
     parser.close()
     parser.end_line()
     lines = [line for line in parser.lines if line[2] in parser.wrappers] or parser.lines
-    article = [line for line, inside, _ in lines if inside]
-    return (article, True) if article else ([line for line, _, _ in lines], False)
+    rest, wrapped, article = ([line for line, inside, _ in lines if inside == k] for k in range(3))
+    if not article and sum(map(len, wrapped)) > sum(map(len, rest)):
+        article = wrapped
+    return (article, True) if article else (rest, False)
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
