@@ -1,10 +1,11 @@
 """Secrets in texts, told apart by who else has them.
 
 Candidates are found in every text by pattern. Their values are then counted
-over the corpus: a value that many owners publish, each in surroundings of their
-own, is an example that people use; one that few have, and that looks random, is
-probably live. Copies of a text have the same surroundings and count once.
-Everything is a built-in Spark expression.
+over the corpus, by distinct repositories and owners: a value that many owners
+publish is an example that people copy, whatever stands around it; one that few
+have, and that looks random, is probably live. Copies of a whole text count once,
+as they say nothing about who uses the value. Everything is a built-in Spark
+expression.
 
 A span is ``kind:start:end``, in characters, end exclusive. Kinds:
 ``assign`` a name such as ``password`` or ``api_key`` with a value,
@@ -30,8 +31,6 @@ PATTERNS = {
 KINDS = [*PATTERNS, "live"]
 #: From so many owners on, a value is an example. A secret that leaked into a few places stays below.
 EXAMPLE_OWNERS = 10
-#: Characters of the line on either side of a match that tell its surroundings.
-AROUND_CHARS = 32
 #: The letter pairs that make up most of written words.
 WORD_PAIRS = (
     "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur "
@@ -73,8 +72,6 @@ def _matches(text: Column, kind: str) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
         F.transform(gaps, F.length).alias("gap"),
-        F.transform(gaps, lambda gap: F.right(F.substring_index(gap, "\n", -1), F.lit(AROUND_CHARS))).alias("before"),
-        F.slice(F.transform(gaps, lambda gap: F.left(F.substring_index(gap, "\n", 1), F.lit(AROUND_CHARS))), 2, F.size(gaps)).alias("after"),
     ))
 
     def placed(found: Column) -> Column:
@@ -82,11 +79,10 @@ def _matches(text: Column, kind: str) -> Column:
         ends = _ends(F.transform(found, lambda x: x["gap"] + F.length(x["match"])))
         return F.transform(F.arrays_zip(found.alias("found"), ends.alias("end")), lambda x: F.struct(
             (x["end"] - F.length(x["found"]["match"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), x["end"].alias("end"), x["found"]["value"].alias("value"),
-            F.xxhash64(x["found"]["before"], x["found"]["match"], x["found"]["after"]).alias("around"),
         ))
 
     spans = F.filter(_let(found, placed), lambda x: F.length(x["value"]) >= least)
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string,around:bigint>>"))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
 
 
 def _looks_random(value: Column, kind: Column) -> Column:
@@ -108,13 +104,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
-def value_owners(candidates: DataFrame) -> DataFrame:
-    """(value_hash, owners): how many distinct owners publish each value of (value_hash, around, owner).
+def value_spread(candidates: DataFrame) -> DataFrame:
+    """(value_hash, owners, repositories): how many publish each value of (value_hash, text_hash, repository, owner).
 
-    The same surroundings under several owners are copies and count for the first of them only.
+    The same text in several places is a copy and counts for the first of them only.
     """
-    origins = candidates.groupBy("value_hash", "around").agg(F.min(F.struct("owner")).alias("origin"))
-    return origins.select("value_hash", "origin").distinct().groupBy("value_hash").agg(F.count("*").alias("owners"))
+    origins = candidates.groupBy("value_hash", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("origin"))
+    places = origins.groupBy("value_hash", "origin").agg(F.lit(1).alias("place"))
+    owners = places.groupBy("value_hash", "origin.owner").agg(F.count("*").alias("repositories"))
+    return owners.groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
 def _scan(docs: DataFrame, repository: Column | None, owner: Column | None) -> tuple[DataFrame, DataFrame]:
@@ -122,12 +120,12 @@ def _scan(docs: DataFrame, repository: Column | None, owner: Column | None) -> t
     repository = F.col("source") if repository is None else repository
     owner = F.substring_index(repository, "/", 1) if owner is None else owner
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), owner.alias("owner"), F.concat(*(_matches(text, kind) for kind in PATTERNS)).alias("spans"))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), repository.alias("repository"), owner.alias("owner"), F.concat(*(_matches(text, kind) for kind in PATTERNS)).alias("spans"))
     rows = stored(rows, "secret-candidates")
     value = F.col("span.value")
-    candidates = rows.select("doc_id", "text_hash", "owner", F.explode("spans").alias("span")).withColumns({"value_hash": F.sha2(value, 256), "around": F.col("span.around")})
-    own = value_owners(candidates).where(F.col("owners") < EXAMPLE_OWNERS)
-    span = F.struct((F.col("span.end") - F.length(value)).alias("start"), F.lit(KINDS.index("live")).alias("kind"), F.col("span.end").alias("end"), value.alias("value"))
+    candidates = rows.select("doc_id", "text_hash", "repository", "owner", F.explode("spans").alias("span")).withColumn("value_hash", F.sha2(value, 256))
+    own = value_spread(candidates).where(F.col("owners") < EXAMPLE_OWNERS)
+    span = F.struct((F.col("span.end") - F.length(value)).alias("start"), F.lit(KINDS.index("live")).alias("kind"), F.col("span.end").alias("end"), value.alias("value"), F.col("repositories"))
     live = candidates.where(_looks_random(value, F.col("span.kind"))).join(own, "value_hash").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("live"))
     return rows, live.withColumnsRenamed({"doc_id": "live_id", "text_hash": "live_hash"})
 
@@ -137,14 +135,14 @@ def _same_text() -> Column:
 
 
 def find_secrets(docs: DataFrame, repository: Column | None = None, owner: Column | None = None) -> DataFrame:
-    """(doc_id, spans) for every row of ``docs``; spans are structs of start, kind (its place in ``KINDS``), end and value.
+    """(doc_id, spans) for every row of ``docs``; spans are structs of start, kind (its place in ``KINDS``), end, value and, for live secrets, the number of repositories that hold the value.
 
     ``repository`` is where a text was published, by default its ``source``;
     ``owner`` is the repository's owner, by default its name up to the first
     ``/``. A null text has no spans; null owners count as one.
     """
     rows, live = _scan(docs, repository, owner)
-    base = F.transform("spans", lambda x: x.dropFields("around"))
+    base = F.transform("spans", lambda x: x.withField("repositories", F.lit(None).cast("bigint")))
     spans = F.when(F.col("live").isNull(), base).otherwise(F.concat(base, "live"))
     return rows.join(live, _same_text(), "left").select("doc_id", F.array_sort(spans).alias("spans"))
 
@@ -166,14 +164,14 @@ def redact_live_secrets(docs: DataFrame, repository: Column | None = None, owner
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets of every document: how many of each kind, and where."""
+    """Secrets of every document: how many of each kind, where, and how many repositories hold its most widespread live one."""
     found = find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda x: x["kind"] == KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda x: x["kind"] < len(PATTERNS))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.array_max(F.transform("spans", lambda x: x["repositories"])).alias("live_repositories"))
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
