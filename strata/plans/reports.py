@@ -195,15 +195,17 @@ def store_check_results(spark: SparkSession, root: str, out_dir: str | None = No
 
     Each run's partition is replaced as a whole (dynamic partition overwrite,
     committed when the job commits), so ingesting the same run again, or
-    after an interrupted attempt, never leaves its rows twice.
+    after an interrupted attempt, never leaves its rows twice. A run's rows
+    are brought together first, so that it gets one file and not one from
+    every task; only a run too large for one task is split.
     """
     path = out_dir or scratch_path(spark, f"check_results_store-{sha256(root.encode()).hexdigest()[:16]}")
-    execs = Tables(spark, root).check_results.distinct().withColumn(
-        "duration_ms", F.col("stop_ms") - F.col("start_ms"))
-    (execs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    results = Tables(spark, root).check_results
+    execs = results.distinct().withColumn("duration_ms", F.col("stop_ms") - F.col("start_ms"))
+    (execs.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
     # The store may hold runs that have left the input since.
-    return read_stored_results(spark, path).join(execs.select("run_id").distinct(), "run_id", "left_semi")
+    return read_stored_results(spark, path).join(results.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def read_stored_results(spark: SparkSession, path: str) -> DataFrame:

@@ -48,6 +48,26 @@ def test_store_check_results_rerun_replaces_runs(spark, odd_root):
     assert len(first) == spark.read.parquet(os.path.join(odd_root, "check_results.parquet")).distinct().count()
 
 
+def test_store_check_results_writes_one_file_per_run(spark):
+    root = tempfile.mkdtemp(prefix="strata-many-runs-")
+    out = tempfile.mkdtemp(prefix="strata-store-")
+    # Made-up results: every run's rows are spread over all input files.
+    (spark.range(0, 2000, 1, 4).select(
+        F.format_string("run-%02d", F.col("id") % 20).alias("run_id"), F.format_string("check-%04d", "id").alias("check_id"),
+        *[F.lit("x").alias(c) for c in ("check_name", "epic", "feature", "story")], F.lit("passed").alias("status"),
+        F.lit(None).cast("string").alias("message"), F.col("id").alias("start_ms"), (F.col("id") + 5).alias("stop_ms"))
+     .write.parquet(os.path.join(root, "check_results.parquet")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = reports.store_check_results(spark, root, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored.count() == stored.distinct().count() == 2000
+    runs = [d for d in os.listdir(out) if d.startswith("run_id=")]
+    assert len(runs) == 20
+    assert all(len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) == 1 for d in runs)
+
+
 def test_run_summary_partitions_by_run(spark, odd_root):
     out = tempfile.mkdtemp(prefix="strata-summary-")
     summary = reports.run_summary(spark, odd_root)
