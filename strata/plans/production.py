@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import trim_ws, utc_date
-from strata.operators.skew import row_numbers, salted_left_join
+from strata.operators.skew import broadcast_if_small, row_numbers, salted_left_join
 from strata.operators.temporal import (CURRENT, HISTORY, as_instant, as_of_join, earliest_per_key,
                                        latest_per_key, revision_rank, revisions, snapshot_as_of)
 from strata.sources.tables import SCHEMAS, Tables, read_table
@@ -292,6 +292,10 @@ def load_production_tables(spark: SparkSession, root: str, out_dir: str | None =
     return out.where(F.col("rows") > 0)
 
 
+# History rows of a record whose chain is followed within one row of the plan.
+MOST_ROWS_AT_ONCE = 10_000
+
+
 def revision_chain_check(spark: SparkSession, root: str) -> DataFrame:
     """Follow each record's revision chain back from its latest revision.
 
@@ -301,17 +305,62 @@ def revision_chain_check(spark: SparkSession, root: str) -> DataFrame:
     already in the chain. Returns per record the chain length, the revisions
     outside it (orphans) and the chain's earliest ``sys_from``.
 
-    The chain is found by a frontier walk: each round joins the newly reached
-    start times to the history rows ending there, until a round reaches
-    nothing new. Rounds are as many as the longest chain, and each works only
-    on the records still growing; the reached set is checkpointed every
-    round so the plan never grows.
+    A record's periods are gathered once and followed from the latest to the
+    earliest. Records for which that does not do are followed by joins: those
+    with more than ``MOST_ROWS_AT_ONCE`` history rows, and those with a row
+    that ends before it starts, so that a chain may lead forward in time.
     """
     from strata.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     tb = Tables(spark, root)
-    hist = tb.well_production_records_history.distinct()
-    cur = tb.well_production_records
+    cur = tb.well_production_records.select("record_id", "sys_from")
+    hist = tb.well_production_records_history
+    by_joins = (hist.groupBy("record_id")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col("sys_to") < F.col("sys_from")).alias("_backward"))
+                .where((F.col("_rows") > MOST_ROWS_AT_ONCE) | F.col("_backward") | F.col("record_id").isNull())
+                .select(F.col("record_id").alias("_id")).checkpoint())
+    if by_joins.isEmpty():
+        return _chains_at_once(cur, hist)
+    by_joins = broadcast_if_small(by_joins)
+    listed = F.col("record_id").eqNullSafe(F.col("_id"))
+    return _chains_at_once(*[df.join(by_joins, listed, "left_anti") for df in (cur, hist)]).unionByName(
+        _chains_by_joins(*[df.join(by_joins, listed, "left_semi") for df in (cur, hist)]))
+
+
+def _chains_at_once(cur: DataFrame, hist: DataFrame) -> DataFrame:
+    """The chains of records whose history rows all end at or after their start."""
+    past = hist.distinct().select("record_id", "sys_from", "sys_to", F.lit(False).alias("is_current"))
+    revs = past.unionByName(cur.select("record_id", "sys_from", F.lit(None).cast("timestamp").alias("sys_to"),
+                                       F.lit(True).alias("is_current")))
+    period = F.when(F.col("sys_to").isNotNull() & ~F.col("is_current"), F.struct("sys_to", "sys_from"))
+    # Dealt out as rows: lists made before the shuffle would be larger than the rows in them.
+    records = revs.repartition("record_id").groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("_revisions"), F.count_if("is_current").alias("_current"),
+        F.collect_set(F.when(F.col("is_current"), F.col("sys_from"))).alias("_starts"),
+        F.max(period).alias("_last"), F.sort_array(F.collect_list(period), asc=False).alias("_periods"))
+    start = F.when(F.col("_current") > 0, F.col("_starts")).otherwise(F.array("_last.sys_from"))
+    # Latest end first, so whatever leads to a row has been met before it.
+    reached = F.aggregate("_periods", start, lambda seen, row: F.when(
+        F.array_contains(seen, row["sys_to"]), F.array_prepend(seen, row["sys_from"])).otherwise(seen))
+    joined = F.size(F.filter("_periods", lambda row: F.array_contains("_reached", row["sys_to"])))
+    # A history row that starts the chain belongs to it though nothing leads there.
+    first = F.when((F.col("_current") == 0) & F.col("_last").isNotNull()
+                   & ~F.coalesce(F.array_contains("_reached", F.col("_last.sys_to")), F.lit(False)), 1).otherwise(0)
+    return (records.withColumn("_reached", reached)
+            .withColumn("chain_length", F.col("_current") + joined + first)
+            .select("record_id", "chain_length", (F.col("_revisions") - F.col("chain_length")).alias("orphans"),
+                    F.array_min("_reached").alias("start_recorded")))
+
+
+def _chains_by_joins(cur: DataFrame, hist: DataFrame) -> DataFrame:
+    """The chains of any records, found by a frontier walk.
+
+    Each round joins the newly reached start times to the history rows ending
+    there, until a round reaches nothing new. Rounds are as many as the
+    longest chain, and each works only on the records still growing; the
+    reached set is checkpointed every round so the plan never grows.
+    """
+    hist = hist.distinct().checkpoint()
     row_cols = hist.columns
     cur_start = cur.select("record_id", F.col("sys_from").alias("ts"), F.lit(True).alias("from_current"))
     hist_start = (hist.where(F.col("sys_to").isNotNull())
